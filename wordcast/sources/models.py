@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcast.functions.text import ngram_context
 from wordcast.operators.model import annotate, with_proportions
 from wordcast.storage import fresh_path
 
@@ -82,3 +83,21 @@ def save_model(model: DataFrame, path: str | None = None, fmt: str = "parquet")
 def load_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a saved snapshot and return the typed model table."""
     return load_model(read_saved_model(spark, path, fmt))
+
+
+def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a snapshot written by :func:`save_model` back into the typed model, row for row.
+
+    Columns are taken by name and nothing is merged or recomputed except the
+    context, which the saved layout does not store (it is ``''`` for
+    unigrams, never null).
+    """
+    saved = read_saved_model(spark, path, fmt)
+    return saved.select(
+        F.col("word").alias("ngram"),
+        F.col("n_gram").alias("n"),
+        "frequency",
+        "prop",
+        ngram_context("word").alias("context"),
+        F.col("word_to_predict").alias("next_word"),
+    )
