@@ -48,15 +48,24 @@ def _multilingual_tokens(text: str) -> str:
 
 
 def _grams(source: str, keys: str, min_chars: int = 3) -> str:
-    """SQL: every run of 1 to 4 ``tokens`` of each row of ``source``, at least ``min_chars`` long."""
+    """SQL: every run of 1 to 4 ``tokens`` of each row of ``source``, at least ``min_chars`` long.
+
+    Tokens are unnested with their positions and the next three tokens are
+    read with ``lead``, so long documents cost time in proportion to their length.
+    """
     return f"""
     SELECT {keys}, pos, n, ngram FROM (
-        SELECT {keys}, pos::INTEGER AS pos, k.n::INTEGER AS n,
-               array_to_string(list_slice(tokens, pos, pos + k.n - 1), ' ') AS ngram
-        FROM (SELECT {keys}, tokens, unnest(range(1, len(tokens) + 1)) AS pos FROM {source}) p,
-             (VALUES (1), (2), (3), (4)) k(n)
-        WHERE pos + k.n - 1 <= len(tokens)
-    ) WHERE length(ngram) >= {min_chars}"""
+        SELECT {keys}, pos, k.n::INTEGER AS n,
+               CASE k.n WHEN 1 THEN w1 WHEN 2 THEN w1 || ' ' || w2 WHEN 3 THEN w1 || ' ' || w2 || ' ' || w3
+                        ELSE w1 || ' ' || w2 || ' ' || w3 || ' ' || w4 END AS ngram
+        FROM (
+            SELECT {keys}, pos, w AS w1,
+                   lead(w, 1) OVER (PARTITION BY {keys} ORDER BY pos) AS w2,
+                   lead(w, 2) OVER (PARTITION BY {keys} ORDER BY pos) AS w3,
+                   lead(w, 3) OVER (PARTITION BY {keys} ORDER BY pos) AS w4
+            FROM (SELECT {keys}, unnest(tokens) AS w, generate_subscripts(tokens, 1)::INTEGER AS pos FROM {source})
+        ) p, (VALUES (1), (2), (3), (4)) k(n)
+    ) WHERE ngram IS NOT NULL AND length(ngram) >= {min_chars}"""
 
 
 def _all_grams(source: str, keys: str) -> str:

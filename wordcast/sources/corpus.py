@@ -8,7 +8,7 @@ points give the same line table:
   ``spark.read.text`` and numbers the lines of every file.
 * :func:`corpus_from_ingest` starts from an ingest table with one row per
   loaded line (``path``, ``line_no``, ``text``), keeps the corpus files and
-  drops lines that were loaded twice.
+  collapses lines that were loaded twice.
 
 :func:`tag_source` then derives ``lang``, ``country`` and ``source`` from the
 file name.
@@ -56,16 +56,18 @@ def corpus_from_ingest(ingest: DataFrame) -> DataFrame:
     """Corpus lines from an ingest table: ``path, line_no, text``.
 
     Rows of files outside the corpus pattern are dropped. Lines that were
-    loaded more than once carry the same path, line number and text, so one
-    row per ``(path, line_no)`` is kept. The text is left exactly as stored.
-    The de-duplication shuffles by ``(path, line_no)``, which also spreads
-    the lines evenly over tasks for the work that follows.
+    loaded more than once carry the same path and line number, so one row
+    per ``(path, line_no)`` is kept, with its non-null text if any copy has
+    one. The text is left exactly as stored. The shuffle by
+    ``(path, line_no)`` also spreads the lines evenly over tasks for the
+    work that follows.
     """
     corpus = ingest.where(is_corpus_path("path")).select("path", "line_no", "text")
-    # Copies are identical in all three columns, so a plain distinct keeps
-    # one row per (path, line_no) and plans as a hash aggregate; keeping
-    # "any text" per key would need a sort-based aggregate over the text.
-    return corpus.distinct()
+    # A copy can come back with a null text while another copy of the same
+    # line holds the text, so the line keeps its non-null text when there is
+    # one. Spark plans this as a sort-based aggregate (the buffer is a
+    # string); it shuffles once by (path, line_no), like a plain distinct.
+    return corpus.groupBy("path", "line_no").agg(F.max("text").alias("text"))
 
 
 def read_corpus_files(spark: SparkSession, root: str, glob: str = CORPUS_FILE_GLOB) -> DataFrame:
