@@ -91,6 +91,28 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.accuracy_report(scored)
 
 
+def reference_protocol_accuracy(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
+    """Accuracy under the original study's protocol.
+
+    Training and test lines are drawn independently (so they overlap), the
+    model is built from the training draw, and it keeps learning from the
+    test contexts while they are scored, in ``rounds`` rounds. Returns
+    accuracy per order plus a total row with ``n = 0``; the gap to
+    :func:`holdout_evaluation_job` shows how much the overlap and the
+    learning flatter the score.
+    """
+    draws = _written(
+        sampling.overlapping_draws(tables.english_lines(spark, tables_dir), TRAIN_FRAC, 1 - TRAIN_FRAC, SEED),
+        "protocol-draws",
+    )
+    lines = tables.english_lines(spark, tables_dir).select("doc_id", "line_no", "text")
+    train = lines.join(draws.where(F.col("in_train")).select("doc_id", "line_no"), ["doc_id", "line_no"], "left_semi")
+    test = lines.join(draws.where(F.col("in_test")).select("doc_id", "line_no"), ["doc_id", "line_no"], "left_semi")
+    model = save_and_reload(models.build_english_model(train))
+    scored, _ = evaluate.score_with_learning(model, evaluate.evaluation_cases(test), rounds, SEED)
+    return evaluate.accuracy_report(_written(scored, "protocol-scored"))
+
+
 # ------------------------------------------------------------- input jobs
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import english_tokens, multilingual_tokens, word_runs
-from wordcast.operators import audit, evaluate, learn, matching, model as models, ngrams, predict, reports, sampling
+from wordcast.operators import audit, evaluate, learn, matching, model as models, ngrams, predict, replay, reports, sampling
 from wordcast.plans import tables
 from wordcast.sources import corpus as corpus_source
 
@@ -379,6 +379,11 @@ def update_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.update_model(model, learn.batch_deltas(model, _judged(spark, tables_dir, model)))
 
 
+def session_keystroke_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed input answered in session order, each seeing its session's earlier learning."""
+    return replay.session_replay(load_model(spark, tables_dir), tables.typed(spark, tables_dir))
+
+
 # ------------------------------------------------------------- evaluation
 
 
