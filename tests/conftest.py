@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +31,7 @@ def data_dir():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 

@@ -1,0 +1,49 @@
+"""Every batch query against its DuckDB statement, on the smallest tables and on the odd ones."""
+
+import os
+
+import pytest
+
+from oracle import compare
+from wordcast.plans import sql
+
+ALL = sorted(sql.all_queries())
+
+# Queries whose inputs the odd tables stress most: re-loaded corpus lines,
+# repeated deliveries, null and blank texts, repeated model words.
+ODD = [
+    "read_corpus",
+    "union_sources",
+    "corpus_ingest_audit",
+    "sample_lines",
+    "train_test_split",
+    "clean_english",
+    "clean_multilingual",
+    "ngram_counts",
+    "ngram_counts_across_lines",
+    "load_model",
+    "annotate_ngrams",
+    "model_duplicate_audit",
+    "normalize_inputs",
+    "typed_input_validation",
+    "input_language_tagging",
+    "match_context",
+    "match_prefix",
+    "predict_backoff",
+    "suggest_top_k",
+    "session_final_predictions",
+    "reinforce",
+    "learn_unknown",
+    "update_model",
+    "session_end_model_update",
+]
+
+
+@pytest.mark.parametrize("name", ALL)
+def test_smallest_tables(spark, data_dir, name):
+    assert compare(spark, name, os.path.join(data_dir, "sf0.001")) == []
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables(spark, data_dir, name):
+    assert compare(spark, name, os.path.join(data_dir, "odd")) == []
