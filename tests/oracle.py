@@ -25,6 +25,11 @@ def query_function(name: str):
     return getattr(jobs, name)
 
 
+def in_library(name: str) -> bool:
+    """True when the query's function is part of the library (stream replays are not)."""
+    return name in JOB_FUNCTIONS or hasattr(queries, name) or hasattr(jobs, name)
+
+
 def duckdb_rows(tables_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:

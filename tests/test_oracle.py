@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from oracle import compare
+from oracle import compare, in_library
 from wordcast.plans import sql
 
-ALL = sorted(sql.all_queries())
+ALL = sorted(n for n in sql.all_queries() if in_library(n))
 
 # Queries whose inputs the odd tables stress most: re-loaded corpus lines,
 # repeated deliveries, null and blank texts, repeated model words.
