@@ -147,7 +147,17 @@ def document_ngram_occurrences(
     doc = list(doc)
     group_cols = doc + list(keep)
     reach = max_n - 1
-    base = lines.select(*group_cols, order, F.col(tokens).alias("tokens")).where(F.size("tokens") > 0)
+    # The tokenized lines feed three branches (runs within lines, token
+    # offsets, line ends). One hash exchange by (document, line block) sits
+    # under all three; Spark reuses it, so the cleaning runs once, and the
+    # block sums and the window within blocks need no further shuffle. Blocks
+    # also keep one very large document from landing in a single task.
+    base = (
+        lines.select(*group_cols, order, F.col(tokens).alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .withColumn("block", F.floor(F.col(order) / OFFSET_BLOCK_LINES))
+        .repartition(*group_cols, "block")
+    )
 
     within = line_ngram_occurrences(base, F.col("tokens"), group_cols, 1, max_n, min_chars)
     if reach == 0:
@@ -155,9 +165,7 @@ def document_ngram_occurrences(
 
     # Global position of each line's first token: offsets of line blocks
     # within the document plus offsets of lines within their block.
-    sized = base.withColumn("t", F.size("tokens")).withColumn(
-        "block", F.floor(F.col(order) / OFFSET_BLOCK_LINES)
-    )
+    sized = base.withColumn("t", F.size("tokens"))
     block_sizes = sized.groupBy(*group_cols, "block").agg(F.sum("t").alias("block_tokens"))
     block_offsets = block_sizes.select(
         *group_cols,
