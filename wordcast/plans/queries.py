@@ -7,8 +7,6 @@ is in :mod:`wordcast.operators`.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from wordcast.functions.text import english_tokens, multilingual_tokens, word_ru
 from wordcast.operators import audit, evaluate, learn, matching, model as models, ngrams, predict, replay, reports, sampling
 from wordcast.plans import tables
 from wordcast.sources import corpus as corpus_source
+from wordcast.storage import materialize
 
 MODEL_COLUMNS = ["ngram", "n", "frequency", "prop", "context", "next_word"]
 PREDICTION_COLUMNS = ["input_id", "status", "matched_context", "next_word", "completion"]
@@ -133,19 +132,17 @@ def ngram_counts_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-language n-gram tables combined into one table with ``lang``.
 
-    Each language is counted on its own (its filter reaches the scan), and
-    the tables are stacked; languages are disjoint, so nothing is summed
+    All languages are counted in one pass (one scan, one shuffle by
+    language and n-gram) and written as one table partitioned by language,
+    so each language's table is its own folder. Reading the folders back
+    combines them; languages are disjoint, so nothing is summed or dropped
     across them.
     """
-    langs = sorted(r["lang"] for r in corpus_languages(spark, tables_dir).collect())
-    if not langs:
-        return ngram_counts_by_language(spark, tables_dir)
-    lines = tables.corpus_line_table(spark, tables_dir)
-    parts = [
-        models.multilingual_ngram_counts(lines.where(F.col("lang") == lang)).select("lang", "ngram", "n", "frequency")
-        for lang in langs
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    from wordcast.storage import fresh_path, write_table
+
+    counts = ngram_counts_by_language(spark, tables_dir)
+    path = write_table(counts, fresh_path(spark, "language-tables"), ("lang",))
+    return spark.read.option("basePath", path).parquet(path).select("lang", "ngram", "n", "frequency")
 
 
 def ngram_counts_across_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,8 +278,20 @@ def backoff_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per input_id with deliveries, emptiness, lag and orphan flag."""
-    return audit.typed_input_validation(tables.typed(spark, tables_dir), tables.sessions(spark, tables_dir))
+    """One row per input_id with deliveries, emptiness, lag and orphan flag.
+
+    The validated table is written once; its orphan inputs (no session row)
+    are also written to a quarantine table of their own, and no row is
+    removed from the returned table.
+    """
+    from wordcast.storage import fresh_path, write_table
+
+    validated = materialize(
+        audit.typed_input_validation(tables.typed(spark, tables_dir), tables.sessions(spark, tables_dir)),
+        "validated-inputs",
+    )
+    write_table(validated.where(F.col("orphan")), fresh_path(spark, "orphan-inputs"))
+    return validated
 
 
 def input_language_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
