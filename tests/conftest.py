@@ -35,6 +35,7 @@ def data_dir():
     return root
 
 
+# Made-up corpus lines for the tests.
 TINY_CORPUS = [
     "She was happy.",
     "She was happy today",

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from oracle import compare, in_library
+from sql_check import compare, in_library
 from wordcast.plans import sql
 
 ALL = sorted(n for n in sql.all_queries() if in_library(n))

@@ -68,7 +68,7 @@ def test_result_does_not_depend_on_partitioning(spark, tiny_lines, tiny_model):
 
 
 def _brute_force_document_counts(docs, max_n=4, min_chars=3):
-    """Reference counts by joining each document's token lists in order."""
+    """Expected counts by joining each document's token lists in order."""
     out = {}
     for tokens_by_line in docs.values():
         seq = [t for _, toks in sorted(tokens_by_line) for t in toks]

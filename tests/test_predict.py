@@ -6,6 +6,7 @@ from wordcast.operators.evaluate import accuracy, accuracy_by_order, evaluation_
 from wordcast.operators.matching import PREFIX, match_keys
 from wordcast.operators.model import build_english_model
 
+# Made-up typed inputs for the tests, including odd spacing, case and regex characters.
 INPUTS = [
     (1, "she was"),
     (2, "She   WAS"),

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import english_tokens, multilingual_tokens, squish
 
+# Made-up texts for the cleaning tests.
 CASES = [
     # text, English tokens, multilingual tokens
     ("Hello,   World! 123", ["hello", "world"], ["hello", "world"]),

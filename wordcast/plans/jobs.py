@@ -91,7 +91,7 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.accuracy_report(scored)
 
 
-def reference_protocol_accuracy(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
+def original_protocol_accuracy(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
     """Accuracy under the original study's protocol.
 
     Training and test lines are drawn independently (so they overlap), the
