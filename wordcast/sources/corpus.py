@@ -38,20 +38,6 @@ def is_corpus_path(path: str = "path") -> F.Column:
     return file_name(path).rlike(CORPUS_FILE_NAME)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame when its scan yields too few partitions.
-
-    A single large Parquet row group or text file is read by one task; the
-    per-line regex and explode work after it would then run serially. When
-    the scan already has enough partitions nothing is added.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def corpus_from_ingest(ingest: DataFrame) -> DataFrame:
     """Corpus lines from an ingest table: ``path, line_no, text``.
 

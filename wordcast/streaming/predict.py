@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordcast.operators.predict import BACKOFF, DIRECT, EMPTY, UNKNOWN, continuation_index, model_max_order, normalize_inputs
-from wordcast.storage import materialize
+from wordcast.storage import fresh_path, write_table
 
 TYPED_INPUT_SCHEMA = (
     "input_id bigint, session_id bigint, seq int, typed_at timestamp_ntz, received_at timestamp_ntz, text string, locale string"
@@ -54,15 +54,20 @@ def drop_repeated_deliveries(events: DataFrame, delay: str = DEFAULT_DUPLICATE_D
 
 
 def frozen_index(model: DataFrame) -> tuple[DataFrame, int]:
-    """The model's best continuation per match key, written once, and the longest context length."""
+    """The model's best continuation per match key, and the longest context length.
+
+    The index is written once, partitioned by the key's word count, so the
+    join for each back-off length reads only its own partition.
+    """
+    spark = model.sparkSession
     max_context = max(model_max_order(model) - 1, 0)
-    index = materialize(
-        continuation_index(model).select(
-            "match_key", "next_word", F.size(F.split("match_key", " ")).cast("int").alias("key_words")
-        ),
-        "stream-index",
+    keyed = continuation_index(model).select(
+        "match_key", "next_word", F.size(F.split("match_key", " ")).cast("int").alias("key_words")
     )
-    return index, max_context
+    path = write_table(keyed, fresh_path(spark, "stream-index"), ("key_words",))
+    # The schema is given so that an empty index (no partition folders) reads back too.
+    schema = "match_key string, next_word string, key_words int"
+    return spark.read.schema(schema).option("basePath", path).parquet(path), max_context
 
 
 def answer_stream(events: DataFrame, index: DataFrame, max_context: int) -> DataFrame:
