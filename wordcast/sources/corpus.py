@@ -51,9 +51,12 @@ def corpus_from_ingest(ingest: DataFrame) -> DataFrame:
     corpus = ingest.where(is_corpus_path("path")).select("path", "line_no", "text")
     # A copy can come back with a null text while another copy of the same
     # line holds the text, so the line keeps its non-null text when there is
-    # one. Spark plans this as a sort-based aggregate (the buffer is a
-    # string); it shuffles once by (path, line_no), like a plain distinct.
-    return corpus.groupBy("path", "line_no").agg(F.max("text").alias("text"))
+    # one. The string maximum is a sort-based aggregate. Copies are rare, so
+    # a map-side partial aggregate would sort every input split for nothing:
+    # the lines are hash-partitioned by (path, line_no) first, and the
+    # aggregate then runs after that one exchange with a single sort.
+    keyed = corpus.repartition("path", "line_no")
+    return keyed.groupBy("path", "line_no").agg(F.max("text").alias("text"))
 
 
 def read_corpus_files(spark: SparkSession, root: str, glob: str = CORPUS_FILE_GLOB) -> DataFrame:
