@@ -116,13 +116,14 @@ def line_distinct_ngrams(
     needed to count documents per term afterwards.
     """
     tokenized = lines.select(*keep, tokens.alias("_tokens"))
-    structs = F.array_distinct(
-        F.transform(
-            ngram_structs(F.col("_tokens"), min_n, max_n),
-            lambda s: F.struct(s["n"].alias("n"), s["ngram"].alias("ngram")),
-        )
+    # De-duplicate the n-gram strings, not (n, ngram) structs: Spark removes
+    # duplicate strings with a hash set but compares structs pairwise, which
+    # is quadratic on a line of thousands of tokens. Tokens hold no spaces,
+    # so the order is the n-gram's space count plus one.
+    distinct = F.array_distinct(F.transform(ngram_structs(F.col("_tokens"), min_n, max_n), lambda s: s["ngram"]))
+    grams = tokenized.select(*keep, F.explode(distinct).alias("ngram")).select(
+        *keep, "ngram", (F.size(F.split("ngram", " "))).cast("int").alias("n")
     )
-    grams = tokenized.select(*keep, F.inline(structs)).select(*keep, "ngram", F.col("n").cast("int"))
     return filter_term_length(grams, min_chars)
 
 

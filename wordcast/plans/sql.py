@@ -5,7 +5,9 @@ own names (``corpus_lines``, ``saved_model``, ``typing_sessions``,
 ``typed_inputs``) and is written straight from the query's definition: prefix
 matching is a literal ``starts_with`` test, ranks are window functions over
 whole groups, splits sort whole tables. None of it shares the Spark plans'
-key expansion or bucketed ranking, so agreement is a real check.
+key expansion or bucketed ranking, so agreement is a real check. Prefix
+joins also compare the first character, which any prefix match implies, so
+DuckDB can hash on it.
 
 The statements are composed from common table expressions defined once
 below; :func:`all_queries` maps query names to them.
@@ -420,7 +422,8 @@ def _predict_ctes(model: str, inputs: str = "normalized", suffixes: str = "suffi
     return f"""
 candidates AS (
     SELECT s.input_id, s.len, s.suffix, m.ngram, m.frequency, m.next_word
-    FROM {suffixes} s JOIN {model} m ON m.n = s.len + 1 AND starts_with(m.ngram, s.suffix)
+    FROM {suffixes} s JOIN {model} m
+      ON m.n = s.len + 1 AND left(m.ngram, 1) = left(s.suffix, 1) AND starts_with(m.ngram, s.suffix)
     WHERE {_boundary('s.suffix', 'm.ngram')}
 ),
 best AS (
@@ -445,13 +448,15 @@ _PREDICTION_COLUMNS = "input_id, status, matched_context, next_word, completion"
 MATCH_CONTEXT = f"""
 WITH {MODEL_CTES}, {INPUT_CTES}
 SELECT i.input_id, m.ngram, m.frequency, m.next_word
-FROM normalized i JOIN model m ON m.n = i.words + 1 AND starts_with(m.ngram, i.key)
+FROM normalized i JOIN model m
+  ON m.n = i.words + 1 AND left(m.ngram, 1) = left(i.key, 1) AND starts_with(m.ngram, i.key)
 WHERE NOT i.is_empty AND {_boundary('i.key', 'm.ngram')}"""
 
 MATCH_PREFIX = f"""
 WITH {MODEL_CTES}, {INPUT_CTES}
 SELECT i.input_id, m.ngram, m.frequency, m.next_word
-FROM normalized i JOIN model m ON m.n = i.words + 1 AND starts_with(m.ngram, i.key)
+FROM normalized i JOIN model m
+  ON m.n = i.words + 1 AND left(m.ngram, 1) = left(i.key, 1) AND starts_with(m.ngram, i.key)
 WHERE NOT i.is_empty"""
 
 PREDICT_BACKOFF = f"WITH {_PREDICTION_CTES} SELECT {_PREDICTION_COLUMNS} FROM predictions"
@@ -470,7 +475,7 @@ SELECT input_id, rk::INTEGER AS rank, ngram, next_word, frequency, prop FROM (
            row_number() OVER (PARTITION BY p.input_id ORDER BY m.frequency DESC, m.ngram) AS rk
     FROM predictions p JOIN model m
       ON p.status IN ('direct', 'backoff') AND m.n = len(string_split(p.matched_context, ' ')) + 1
-     AND starts_with(m.ngram, p.matched_context)
+     AND left(m.ngram, 1) = left(p.matched_context, 1) AND starts_with(m.ngram, p.matched_context)
     WHERE {_boundary('p.matched_context', 'm.ngram')}
 ) WHERE rk <= 5"""
 
@@ -505,7 +510,7 @@ WITH {_SOURCE_TERMS_CTES}, {_LANGUAGE_CTES},
 simple_candidates AS (
     SELECT i.input_id, m.lang AS model_lang, m.ngram, m.frequency, m.next_word
     FROM normalized i JOIN input_languages l ON l.input_id = i.input_id
-    JOIN multilingual_model m ON m.n = i.words + 1 AND starts_with(m.ngram, i.key)
+    JOIN multilingual_model m ON m.n = i.words + 1 AND left(m.ngram, 1) = left(i.key, 1) AND starts_with(m.ngram, i.key)
          AND (l.lang IS NULL OR m.lang = l.lang)
     WHERE NOT i.is_empty
 ),
