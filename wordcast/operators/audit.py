@@ -65,8 +65,14 @@ def model_duplicate_audit(saved: DataFrame) -> DataFrame:
 
 
 def distinct_inputs(typed: DataFrame) -> DataFrame:
-    """One row per ``input_id``; repeated deliveries are identical copies."""
-    return typed.dropDuplicates(["input_id"])
+    """One row per ``input_id``.
+
+    Repeated deliveries of an input are identical rows, so a distinct over
+    all columns keeps one per input_id. It plans as a hash aggregate that
+    drops copies inside every task before the shuffle, where keeping "any
+    row per input_id" would need a sort-based aggregate over the texts.
+    """
+    return typed.distinct()
 
 
 def typed_input_validation(typed: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -75,13 +81,11 @@ def typed_input_validation(typed: DataFrame, sessions: DataFrame) -> DataFrame:
     Columns: ``input_id, session_id, seq, typed_at, received_at, text,
     deliveries, is_empty, lag_seconds, orphan``.
     """
-    per_input = typed.groupBy("input_id").agg(
-        F.first("session_id").alias("session_id"),
-        F.first("seq").alias("seq"),
-        F.first("typed_at").alias("typed_at"),
-        F.first("received_at").alias("received_at"),
-        F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("deliveries"),
+    # Deliveries of one input are identical rows, so grouping by all the
+    # columns gives one row per input_id with its delivery count, as a hash
+    # aggregate that pre-counts copies in every task.
+    per_input = typed.groupBy("input_id", "session_id", "seq", "typed_at", "received_at", "text").agg(
+        F.count(F.lit(1)).alias("deliveries")
     )
     known = sessions.select("session_id").distinct().withColumn("_known", F.lit(True))
     flagged = per_input.join(known, "session_id", "left")
