@@ -52,3 +52,12 @@ def test_protection_marks_do_not_collide_with_control_characters(spark):
     df = spark.createDataFrame([("a\x01b don't \x02-x",)], "text string")
     got = df.select(F.array_join(english_tokens("text"), "|")).first()[0]
     assert got == "a\x01b|don|t|\x02x"
+
+
+def test_custom_cleaning_steps(spark):
+    from wordcast.functions.text import collapse_whitespace, drop_digits, lower_case, tokens
+
+    # Made-up text for the test.
+    df = spark.createDataFrame([("R2D2 Says  Hi",), (None,)], "text string")
+    got = [r[0] for r in df.select(tokens("text", (lower_case, drop_digits, collapse_whitespace), "[^ ]+")).collect()]
+    assert got == [["rd", "says", "hi"], []]

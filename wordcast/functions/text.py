@@ -15,10 +15,17 @@ Two cleaning rule sets exist:
   whitespace, turn every non-word character into a space, drop ``http``
   runs, then keep only Unicode letters and spaces. Tokens are split on
   spaces.
+
+Both are presets (:data:`ENGLISH_STEPS`, :data:`MULTILINGUAL_STEPS`) of
+:func:`clean`, which applies any sequence of ``Column -> Column`` steps;
+:func:`tokens` adds a token pattern.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,42 +77,107 @@ def is_blank(c: Column | str) -> Column:
     return col.isNull() | col.rlike(f"^{WHITESPACE}*$")
 
 
-def clean_english(c: Column | str) -> Column:
-    """Apply the English cleaning steps in order (see module docstring)."""
-    t = F.lower(_as_col(c))
-    t = F.regexp_replace(t, "[0-9]+", "")
-    t = collapse_whitespace(t)
-    t = F.regexp_replace(t, r"[^\x01-\x7F]+", "")
-    # Protect inner apostrophes, then inner hyphens. Each scan runs left to
-    # right and consumes the right-hand character, so matches never overlap:
-    # "a-b-c" keeps only its first hyphen.
+Step = Callable[[Column], Column]
+
+
+def lower_case(t: Column) -> Column:
+    """Unicode lower case."""
+    return F.lower(t)
+
+
+def drop_digits(t: Column) -> Column:
+    """Delete ASCII digits."""
+    return F.regexp_replace(t, "[0-9]+", "")
+
+
+def drop_non_ascii(t: Column) -> Column:
+    """Delete every character outside U+0001..U+007F (no transliteration)."""
+    return F.regexp_replace(t, r"[^\x01-\x7F]+", "")
+
+
+def drop_punctuation(t: Column) -> Column:
+    """Delete ASCII punctuation, joining what it separated (``end.Start`` becomes one word)."""
+    return F.regexp_replace(t, ASCII_PUNCTUATION, "")
+
+
+def drop_punctuation_keep_inner_marks(t: Column) -> Column:
+    """Delete ASCII punctuation except an apostrophe or hyphen between two ASCII word characters.
+
+    Apostrophes are protected first, then hyphens. Each scan runs left to
+    right and consumes the right-hand character, so matches never overlap:
+    ``a-b-c`` keeps only its first hyphen.
+    """
     t = F.regexp_replace(t, f"({_ASCII_WORD})'({_ASCII_WORD})", f"$1{_KEEP_APOSTROPHE}$2")
     t = F.regexp_replace(t, f"({_ASCII_WORD})-({_ASCII_WORD})", f"$1{_KEEP_HYPHEN}$2")
     t = F.regexp_replace(t, ASCII_PUNCTUATION, "")
     return F.translate(t, _KEEP_APOSTROPHE + _KEEP_HYPHEN, "'-")
 
 
+def non_word_to_space(t: Column) -> Column:
+    """Replace each character that is not a Unicode letter, digit or underscore with a space."""
+    return F.regexp_replace(t, UNICODE_NON_WORD, " ")
+
+
+def drop_http_runs(t: Column) -> Column:
+    """Delete each ``http`` with the run of non-space characters after it."""
+    return F.regexp_replace(t, "http[^ ]*", "")
+
+
+def keep_letters(t: Column) -> Column:
+    """Delete every character that is neither a Unicode letter nor a space."""
+    return F.regexp_replace(t, r"[^\p{L} ]+", "")
+
+
+# The English rule set, in order.
+ENGLISH_STEPS: tuple[Step, ...] = (
+    lower_case,
+    drop_digits,
+    collapse_whitespace,
+    drop_non_ascii,
+    drop_punctuation_keep_inner_marks,
+)
+
+# The multilingual rule set, in order.
+MULTILINGUAL_STEPS: tuple[Step, ...] = (
+    lower_case,
+    drop_punctuation,
+    drop_digits,
+    collapse_whitespace,
+    non_word_to_space,
+    drop_http_runs,
+    keep_letters,
+)
+
+
+def clean(c: Column | str, steps: Sequence[Step]) -> Column:
+    """Apply cleaning steps to a text column, in order."""
+    return reduce(lambda t, step: step(t), steps, _as_col(c))
+
+
+def tokens(c: Column | str, steps: Sequence[Step], token_pattern: str) -> Column:
+    """Tokens of cleaned text: the runs matching ``token_pattern``; null or empty text gives an empty array."""
+    cleaned = F.coalesce(clean(c, steps), F.lit(""))
+    return F.regexp_extract_all(cleaned, F.lit(token_pattern), F.lit(0))
+
+
+def clean_english(c: Column | str) -> Column:
+    """Apply the English cleaning steps in order (see module docstring)."""
+    return clean(c, ENGLISH_STEPS)
+
+
 def english_tokens(c: Column | str) -> Column:
     """Tokens of English-cleaned text; null or empty text gives an empty array."""
-    cleaned = F.coalesce(clean_english(c), F.lit(""))
-    return F.regexp_extract_all(cleaned, F.lit(ENGLISH_TOKEN), F.lit(0))
+    return tokens(c, ENGLISH_STEPS, ENGLISH_TOKEN)
 
 
 def clean_multilingual(c: Column | str) -> Column:
     """Apply the multilingual cleaning steps in order (see module docstring)."""
-    t = F.lower(_as_col(c))
-    t = F.regexp_replace(t, ASCII_PUNCTUATION, "")
-    t = F.regexp_replace(t, "[0-9]+", "")
-    t = collapse_whitespace(t)
-    t = F.regexp_replace(t, UNICODE_NON_WORD, " ")
-    t = F.regexp_replace(t, "http[^ ]*", "")
-    return F.regexp_replace(t, r"[^\p{L} ]+", "")
+    return clean(c, MULTILINGUAL_STEPS)
 
 
 def multilingual_tokens(c: Column | str) -> Column:
     """Tokens of multilingual-cleaned text; null or empty text gives an empty array."""
-    cleaned = F.coalesce(clean_multilingual(c), F.lit(""))
-    return F.regexp_extract_all(cleaned, F.lit("[^ ]+"), F.lit(0))
+    return tokens(c, MULTILINGUAL_STEPS, "[^ ]+")
 
 
 def word_runs(c: Column | str) -> Column:
