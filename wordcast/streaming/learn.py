@@ -40,9 +40,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Batch id to its commit folder, for every batch whose commit row was fully written."""
-    fs, pattern = _fs(spark, f"{state_dir}/commits/batch=*/*/_SUCCESS")
+def committed_batches(spark: SparkSession, state_dir: str, batch: str = "*") -> dict[int, str]:
+    """Batch id to its commit folder, for every batch whose commit row was fully written.
+
+    ``batch`` narrows the listing to one batch id (a glob), so a running
+    stream never lists the commits of all its past batches.
+    """
+    fs, pattern = _fs(spark, f"{state_dir}/commits/batch={batch}/*/_SUCCESS")
     statuses = fs.globStatus(pattern) or []
     done: dict[int, str] = {}
     for status in statuses:
@@ -65,8 +69,14 @@ def snapshot_path(spark: SparkSession, commit_dir: str) -> str:
 
 
 def latest_model(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The model after the last committed batch (before batch ``before`` when given)."""
-    done = committed_batches(spark, state_dir)
+    """The model after the last committed batch (before batch ``before`` when given).
+
+    Batch ids run without gaps, so the previous batch is looked up first;
+    all commits are listed only when it has none.
+    """
+    done = committed_batches(spark, state_dir, str(before - 1)) if before is not None else {}
+    if not done:
+        done = committed_batches(spark, state_dir)
     ids = [b for b in done if before is None or b < before]
     if not ids:
         raise RuntimeError(f"no committed model under {state_dir}")
@@ -105,13 +115,13 @@ def start_stream_learn(
     time only, so a restart continues from the last committed snapshot.
     """
     spark = model.sparkSession
-    if INITIAL_BATCH not in committed_batches(spark, state_dir):
+    if not committed_batches(spark, state_dir, str(INITIAL_BATCH)):
         start = save_model(model, f"{state_dir}/snapshots/batch={INITIAL_BATCH}/{uuid.uuid4().hex}")
         _commit(spark, state_dir, INITIAL_BATCH, start, None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id in committed_batches(session, state_dir):
+        if committed_batches(session, state_dir, str(batch_id)):
             return
         previous = latest_model(session, state_dir, before=batch_id)
         answers, updated = learn_batch(previous, batch)
