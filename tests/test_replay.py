@@ -98,8 +98,9 @@ def test_replay_sees_earlier_learning(spark):
     assert got == serial_replay({r["ngram"]: r["frequency"] for r in model.collect()}, rows)
 
 
-def test_replay_matches_serial_scan(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
+def test_replay_matches_serial_scan(spark, data_dir, tables_name):
+    folder = os.path.join(data_dir, tables_name)
     model = tables.model(spark, folder).cache()
     typed = tables.typed(spark, folder)
     got = {r["input_id"]: (r["status"], r["matched_context"], r["next_word"], r["completion"])
