@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
 from wordcast.llm.templates import compile_template
 
 DEFAULT_TEMPLATE = (
@@ -110,6 +111,7 @@ def format_conversations(turns: DataFrame, template: str = DEFAULT_TEMPLATE) ->
     formatted, learned``. Rows are sorted by Spark and streamed, so a task
     holds one conversation at a time.
     """
+    bound_text_batches(turns.sparkSession)
     filled: list[Column] = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
     ordered = (
         turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *filled)

@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
+
 #: A section counts as main text from this share of the best section's ratio.
 LEAST_SHARE = 0.25
 #: One punctuation mark weighs as much as so many characters.
@@ -179,6 +181,7 @@ def extract_main_text(
     such text, gives an empty text. Ids and urls may be null or repeat; other
     columns are ignored.
     """
+    bound_text_batches(pages.sparkSession)
     return pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),

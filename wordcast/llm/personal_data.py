@@ -16,6 +16,7 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
 from wordcast.llm.sequence_field import SequenceField, decode, train
 
 #: Kinds in the order in which spans are listed; the field alone finds the last one.
@@ -243,6 +244,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     place. A null or empty text has none. Ids may be null or repeat; other
     columns are ignored.
     """
+    bound_text_batches(docs.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.bool_())]))
     names = ("kind", "start", "end", "pattern")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("spans"))
@@ -262,4 +264,5 @@ def redact(text: str, spans: list[tuple]) -> str:
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in its texts replaced; all columns and rows stay. A null text becomes empty."""
+    bound_text_batches(docs.sparkSession)
     return docs.mapInArrow(_over_texts(train_field(), text_col, redact, pa.string()), docs.schema)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
 from wordcast.llm.labelled import MOST_EXAMPLES, held_out, training_labels
 from wordcast.llm.words import Texts, split_words, text_chunks, word_hashes
 from wordcast.storage import materialize
@@ -179,6 +180,7 @@ def _fit_on(measured: DataFrame, labels: DataFrame, label_col: str, most: int) -
 
 
 def _measured(docs: DataFrame) -> DataFrame:
+    bound_text_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return materialize(rows.mapInArrow(_measure_batches, "doc_id long, measures array<double>"), "measures")
 

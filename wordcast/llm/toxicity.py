@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
 from wordcast.llm.labelled import MOST_EXAMPLES, training_labels
 from wordcast.llm.words import BETWEEN_LETTERS, Texts, split_words, text_chunks, word_hashes
 
@@ -190,6 +191,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic")
     the share of toxic ones among such examples. Without labels of both kinds
     every text gets the overall share. Other columns are ignored.
     """
+    bound_text_batches(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, label_col))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_score(index), SCORED)
