@@ -10,18 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wordcast.llm.benchmark_leaks import find_leaks
+from wordcast.llm.id_filter import without_ids
 from wordcast.llm.minhash_dedup import near_duplicate_groups
 from wordcast.llm.personal_data import redact_personal_data
-from wordcast.llm.pieces import decode_pieces, default_model_path, encode_pieces
+from wordcast.llm.pieces import default_model_path, encode_pieces
 from wordcast.llm.quality import keep_good_text
 from wordcast.storage import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Drop documents by id; Spark broadcasts the written ids if they turn out few."""
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
-
-
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
     return keep_good_text(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -29,12 +25,13 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs, 0.8).where("not kept"))
+    return without_ids(docs, near_duplicate_groups(docs, 0.8).where("not kept").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that hold no benchmark question."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return without_ids(docs, leaks.select("doc_id"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +41,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document, and the text they decode to: ``doc_id, n_tokens, ids, text``."""
-    path = default_model_path()
-    decoded = decode_pieces(encode_pieces(docs, path), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
+    encoded = encode_pieces(docs, default_model_path())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

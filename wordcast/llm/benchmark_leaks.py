@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from wordcast.llm.words import Texts, mix, run_hashes, run_starts, split_words, text_chunks, word_hashes
+from wordcast.llm.batches import bound_text_batches
+from wordcast.llm.id_filter import filter_bits, is_set
+from wordcast.llm.words import Texts, run_hashes, run_starts, split_words, text_chunks, word_hashes
 from wordcast.storage import materialize
 
 #: Template words of a window, and how many of them may be placeholders.
@@ -91,7 +93,7 @@ def _window_batches(kept: Broadcast | None):
                 keys = run_hashes(shapes, starts, starts + WINDOW)
                 if bits is not None:
                     cell = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                    passed = (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0
+                    passed = is_set(bits, cell)
                     starts, keys = starts[passed], keys[passed]
                 if not len(starts):
                     continue
@@ -110,14 +112,6 @@ def _window_batches(kept: Broadcast | None):
     return find
 
 
-def _filter(windows: DataFrame) -> np.ndarray:
-    """A bit for each remainder of a window hash: at most ``FILTER_BITS`` numbers, whatever the benchmark."""
-    cells = windows.select(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int").alias("cell")).distinct()
-    bits = np.zeros(FILTER_BITS, np.uint8)
-    bits[cells.toPandas()["cell"].to_numpy()] = 1
-    return np.packbits(bits, bitorder="little")
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -130,14 +124,16 @@ def find_leaks(
     Null or empty texts and rows without an id match nothing; repeated rows
     give one pair. Other columns are ignored.
     """
-    spark = docs.sparkSession
+
+    bound_text_batches(docs.sparkSession)
 
     def rows(table: DataFrame, key: str, text: str) -> DataFrame:
         return table.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
 
     items = rows(benchmark, "item_id", "text").distinct().mapInArrow(_window_batches(None), _WINDOWS)
     items = materialize(items, "benchmark-windows")
-    passed = spark.sparkContext.broadcast(_filter(items))
+    cells = items.select(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)))
+    passed = docs.sparkSession.sparkContext.broadcast(filter_bits(cells, FILTER_BITS))
     found = rows(docs, id_col, text_col).mapInArrow(_window_batches(passed), _WINDOWS).alias("d")
     totals = items.groupBy("id").agg(F.count("*").alias("total")).withColumnRenamed("id", "item_id")
     pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("given"))

@@ -14,8 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
+from wordcast.llm.id_filter import id_filter, may_match
 from wordcast.llm.links import components
 from wordcast.llm.words import Texts, lower_ascii, mix, run_hashes, run_starts, split_words, text_chunks, word_hashes
 from wordcast.storage import materialize
@@ -81,7 +84,6 @@ def most_different_bits(similarity: float) -> int:
 def _profiles(length: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for texts in text_chunks(batch.column(1)):
                 size = len(texts.offsets) - 1
                 count, keys = np.zeros(size, np.int64), np.zeros((2, size), np.uint64)
@@ -96,7 +98,7 @@ def _profiles(length: int):
                         bands[i] = mix(samples ^ _SAMPLE_KEYS).reshape(BANDS, BAND_ROWS).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[texts.first : texts.first + size]),
+                        batch.column(0).slice(texts.first, size),
                         pa.array(count),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
@@ -109,16 +111,20 @@ def _profiles(length: int):
     return profile
 
 
-def _sets(length: int):
+def _sets(length: int, wanted: Broadcast):
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch.column(batch.schema.get_field_index("text"))):
+            batch = batch.filter(pa.array(may_match(wanted, batch.column(0))))
+            for texts in text_chunks(batch.column(1)):
                 sets = list(shingle_sets(texts, length))
-                rows = batch.slice(texts.first, len(sets))
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
-                keep = [name for name in rows.schema.names if name != "text"]
-                yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in keep), column], [*keep, "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(texts.first, len(sets)),
+                        pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
+                    ],
+                    ["doc_id", "shingles"],
+                )
 
     return with_sets
 
@@ -208,6 +214,7 @@ def near_duplicate_groups(
     All pairs of a cluster are compared inside blocks of at most about 512
     classes, and only one link for each document leaves a block.
     """
+    bound_text_batches(docs.sparkSession)
     percent = round(100 * similarity)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     profiles = materialize(docs.mapInArrow(_profiles(length), PROFILE), "profiles")
@@ -230,11 +237,9 @@ def near_duplicate_groups(
         .select("doc_id", "cluster", "blocks", "block")
     )
     compared = (
-        docs.join(placed, "doc_id")
+        docs.mapInArrow(_sets(length, id_filter(clusters.select("node"))), "doc_id long, shingles array<long>")
+        .join(placed, "doc_id")
         .join(profiles.select("doc_id", "sketch"), "doc_id")
-        .mapInArrow(
-            _sets(length), "doc_id long, cluster long, blocks int, block int, sketch binary, shingles array<long>"
-        )
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("home", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
         .groupBy("blocks", "home", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

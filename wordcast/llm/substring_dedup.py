@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from wordcast.llm.batches import bound_text_batches
+from wordcast.llm.id_filter import is_set
 from wordcast.llm.words import (
     Texts,
     Words,
@@ -131,10 +133,6 @@ def repeated_anchor_bits(docs: DataFrame, length: int) -> np.ndarray:
     return bits.reshape(2, -1)
 
 
-def _is_set(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
-
-
 _CANDIDATES = "key_a long, key_b int, doc_id long, start int, words int"
 
 
@@ -176,7 +174,7 @@ def _suspects(length: int, sketch):
             ids = batch.column(0).to_numpy()
             for texts in text_chunks(batch.column(1)):
                 words, hashes, starts, _, anchors = _windows(texts, length)
-                may = _is_set(bits[0], _cells(anchors, 0, cells)) & _is_set(bits[1], _cells(anchors, 1, cells))
+                may = is_set(bits[0], _cells(anchors, 0, cells)) & is_set(bits[1], _cells(anchors, 1, cells))
                 at = starts[may]
                 if not len(at):
                     continue
@@ -259,6 +257,7 @@ def remove_repeated_passages(
     nothing. Ids should be unique: rows that repeat an id lose the words that
     either of them loses. Other columns are ignored.
     """
+    bound_text_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     packed = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("words").cast("long"))
     runs = (
