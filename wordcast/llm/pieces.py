@@ -25,9 +25,11 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
+from wordcast.llm.batches import bound_text_batches
+
 MARK = "▁"
 #: Words whose pieces a task remembers; at this size its memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: A word this long is encoded each time it occurs instead of being remembered.
 LONGEST_REMEMBERED = 64
 
@@ -235,61 +237,61 @@ def _encoder(table: Broadcast) -> PieceEncoder:
     return _encoders[id(table.value)]
 
 
+def surface_text(ids: list[int], surfaces: list[bytes]) -> str:
+    """The text of some piece ids, without the space that encoding puts first."""
+    data = b"".join([surfaces[i] for i in ids])
+    return data[data[:1] == b" " :].decode("utf-8", "piecebytes")
+
+
 def _encode_batches(table: Broadcast):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(table)
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            ends, parts = [0], []
-            for text in texts:
-                parts.append(np.array(encoder.encode(text.as_py()), np.int32))
-                ends.append(ends[-1] + len(parts[-1]))
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts or [[]]).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["doc_id", "text", "ids"])
+            ends, parts, decoded = [0], [np.zeros(0, np.int32)], []
+            for text in pc.fill_null(batch.column(1), ""):
+                ids = encoder.encode(text.as_py())
+                parts.append(np.array(ids, np.int32))
+                ends.append(ends[-1] + len(ids))
+                decoded.append(surface_text(ids, encoder.table.surfaces))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), ids, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]
+            )
 
     return encode
 
 
 def _decode_batches(surfaces: Broadcast):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = surfaces.value
         for batch in batches:
-            texts = []
-            lists = batch.column(1)
-            values, bounds = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-                data = b"".join([table[i] for i in values[start:end].tolist()])
-                texts.append(data[data[:1] == b" " :].decode("utf-8", "piecebytes"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"]
-            )
+            texts = [surface_text(ids.as_py() or [], surfaces.value) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "decoded"])
 
     return decode
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode texts into piece ids, without begin and end ids.
+    """Encode texts into piece ids, without begin and end ids, and decode these again.
 
-    Returns ``doc_id, text, ids`` for each row. A null or empty text has no
+    Returns ``doc_id, ids, decoded`` for each row. A null or empty text has no
     ids. Ids of rows may be null or repeat; other columns are ignored.
     ``model_path`` is a file that the driver can open; the vocabulary, whose
     size does not depend on the data, is broadcast.
     """
+    bound_text_batches(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_encode_batches(table), "doc_id long, text string, ids array<int>")
+    return rows.mapInArrow(_encode_batches(table), "doc_id long, ids array<int>, decoded string")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Turn ``ids`` back into text: ``doc_id, ids, decoded`` for each row.
+    """Turn stored ``ids`` into text: ``doc_id, decoded`` for each row.
 
-    The space that encoding puts before a text is taken away again. Bytes
-    that do not form a character become the replacement character. No ids
-    give an empty text.
+    Bytes that do not form a character become the replacement character. No
+    ids, or null, give an empty text.
     """
     surfaces = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_path).surfaces)
-    rows = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    return rows.mapInArrow(_decode_batches(surfaces), "doc_id long, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(_decode_batches(surfaces), "doc_id long, decoded string")
 
 
 def default_model_path() -> str:

@@ -14,7 +14,7 @@ from wordcast.llm.labelled import held_out
 from wordcast.llm.minhash_dedup import near_duplicate_groups
 from wordcast.llm.page_text import extract_main_text
 from wordcast.llm.personal_data import KINDS, find_personal_data
-from wordcast.llm.pieces import decode_pieces, default_model_path, encode_pieces
+from wordcast.llm.pieces import default_model_path, encode_pieces
 from wordcast.llm.quality import score_quality
 from wordcast.llm.substring_dedup import remove_repeated_passages
 from wordcast.llm.toxicity import score_toxicity
@@ -97,9 +97,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's piece ids, and a digest of the text they decode to."""
-    path = default_model_path()
-    decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), path), path)
-    return decoded.select(
+    encoded = encode_pieces(_table(spark, folder, "documents"), default_model_path())
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
