@@ -4,6 +4,8 @@ Every micro-batch is judged against the model as it stood after the previous
 batch; its deltas (reinforced rows and learned prefixes) are applied at once
 and the result is written as a new snapshot. Within a batch every input sees
 the same snapshot, and one input per batch gives strictly serial learning.
+Inputs that an earlier batch answered are repeated deliveries and are left
+out, however late they come.
 
 Layout under the state folder (all paths are new for every write, so no
 snapshot that is being read is ever overwritten)::
@@ -28,34 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wordcast.operators import learn, predict
 from wordcast.operators.audit import distinct_inputs
 from wordcast.sources.models import read_snapshot, save_model
-from wordcast.storage import materialize
-from wordcast.streaming.predict import DEFAULT_DUPLICATE_DELAY, drop_repeated_deliveries, read_typed_stream
+from wordcast.storage import fresh_path, materialize
+from wordcast.streaming.commits import committed_batches
+from wordcast.streaming.predict import PREDICTION_SCHEMA, read_typed_stream
 
 INITIAL_BATCH = -1
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_batches(spark: SparkSession, state_dir: str, batch: str = "*") -> dict[int, str]:
-    """Batch id to its commit folder, for every batch whose commit row was fully written.
-
-    ``batch`` narrows the listing to one batch id (a glob), so a running
-    stream never lists the commits of all its past batches.
-    """
-    fs, pattern = _fs(spark, f"{state_dir}/commits/batch={batch}/*/_SUCCESS")
-    statuses = fs.globStatus(pattern) or []
-    done: dict[int, str] = {}
-    for status in statuses:
-        attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        done.setdefault(batch, attempt.toString())
-    return done
-
-
 def _commit(spark: SparkSession, state_dir: str, batch_id: int, snapshot: str, predictions: str | None) -> None:
     row = spark.createDataFrame(
         [(int(batch_id), snapshot, predictions)], "batch_id bigint, snapshot string, predictions string"
@@ -83,12 +64,12 @@ def latest_model(spark: SparkSession, state_dir: str, before: int | None = None)
     return read_snapshot(spark, snapshot_path(spark, done[max(ids)]))
 
 
-def learn_batch(model: DataFrame, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def learn_batch(model: DataFrame, typed: DataFrame, snapshot: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Judge a batch of typed events against ``model``: (predictions, updated model).
 
-    Repeated deliveries are collapsed by input_id. The continuation index and
-    the judged inputs are written once, since both the answers and the
-    deltas read them.
+    Repeated deliveries are collapsed by input_id. The updated model is
+    written to ``snapshot`` (a fresh path by default) and returned read back,
+    so learning from one batch after another does not pile up plans.
     """
     index = materialize(predict.continuation_index(model), "stream-learn-index")
     normalized = predict.normalize_inputs(distinct_inputs(typed).select("input_id", "text"))
@@ -96,8 +77,20 @@ def learn_batch(model: DataFrame, typed: DataFrame) -> tuple[DataFrame, DataFram
         predict.predict_normalized(normalized, index, predict.model_max_order(model) - 1), "stream-learn-judged"
     )
     updated = learn.update_model(model, learn.batch_deltas(model, judged))
+    path = save_model(updated, snapshot or fresh_path(model.sparkSession, "stream-learn-model"))
     answers = judged.select("input_id", "status", "matched_context", "next_word", "completion")
-    return answers, updated
+    return answers, read_snapshot(model.sparkSession, path)
+
+
+def _answered_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Ids of all inputs that batches before ``batch_id`` answered.
+
+    Batches run in order, so a failed attempt of an earlier one was repeated
+    with the same inputs, and all its attempts can be read.
+    """
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(-?[0-9]+)/", 1).cast("bigint")
+    answers = spark.read.schema(PREDICTION_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{state_dir}/predictions")
+    return answers.where(batch < batch_id).select("input_id")
 
 
 def start_stream_learn(
@@ -107,7 +100,6 @@ def start_stream_learn(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    duplicate_delay: str = DEFAULT_DUPLICATE_DELAY,
 ) -> StreamingQuery:
     """Start learning from the typed-input stream in ``source``.
 
@@ -117,6 +109,8 @@ def start_stream_learn(
     spark = model.sparkSession
     if not committed_batches(spark, state_dir, str(INITIAL_BATCH)):
         start = save_model(model, f"{state_dir}/snapshots/batch={INITIAL_BATCH}/{uuid.uuid4().hex}")
+        none = spark.createDataFrame([], PREDICTION_SCHEMA)
+        none.write.parquet(f"{state_dir}/predictions/batch={INITIAL_BATCH}/{uuid.uuid4().hex}")
         _commit(spark, state_dir, INITIAL_BATCH, start, None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -124,14 +118,15 @@ def start_stream_learn(
         if committed_batches(session, state_dir, str(batch_id)):
             return
         previous = latest_model(session, state_dir, before=batch_id)
-        answers, updated = learn_batch(previous, batch)
         attempt = uuid.uuid4().hex
+        snapshot = f"{state_dir}/snapshots/batch={batch_id}/{attempt}"
+        new = batch.join(_answered_before(session, state_dir, batch_id), "input_id", "left_anti")
+        answers, _ = learn_batch(previous, new, snapshot)
         predictions = f"{state_dir}/predictions/batch={batch_id}/{attempt}"
         answers.write.mode("errorifexists").parquet(predictions)
-        snapshot = save_model(updated, f"{state_dir}/snapshots/batch={batch_id}/{attempt}")
         _commit(session, state_dir, batch_id, snapshot, predictions)
 
-    events = drop_repeated_deliveries(read_typed_stream(spark, source, max_files_per_trigger), duplicate_delay)
+    events = read_typed_stream(spark, source, max_files_per_trigger)
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

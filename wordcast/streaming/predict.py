@@ -1,36 +1,34 @@
 """Answering typed inputs as they arrive, against a fixed model.
 
-The stream is a folder of Parquet files of typed-input events. Repeated
-deliveries of one ``input_id`` are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time ``received_at`` (copies
-carry the same arrival time, and a watermark bounds the state kept for
-them). Each input is then answered without any state: the model's best
-continuation per match key is a static table, split by key length, and the
-stream is left-joined to it once per back-off length; the longest length
-with a hit wins. The answer therefore depends on nothing but the input and
-the model - not on other inputs, batch boundaries or lateness.
-
-The sink is Spark's Parquet file sink: with a checkpoint, a restarted query
-resumes from the last committed batch, and readers only see committed
-files, so no row is lost or written twice.
+The stream is a folder of Parquet files of typed-input events. Each
+micro-batch is answered like a table: its inputs are expanded into their word
+suffixes and joined once to the model's best continuations, whatever the
+model's longest order. An answer depends on nothing but the input and the
+model, so late inputs are answered like all others, and repeated deliveries
+get equal answers, which are collapsed when the answers are read.
+
+A batch counts as done once its answers are fully written. A batch replayed
+after a failure finds them and does nothing, so a restart neither loses nor
+repeats answers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordcast.operators.predict import BACKOFF, DIRECT, EMPTY, UNKNOWN, continuation_index, model_max_order, normalize_inputs
-from wordcast.storage import fresh_path, write_table
+from wordcast.operators.audit import distinct_inputs
+from wordcast.operators.predict import continuation_index, model_max_order, normalize_inputs, predict_normalized
+from wordcast.storage import materialize
+from wordcast.streaming.commits import committed_batches
 
 TYPED_INPUT_SCHEMA = (
     "input_id bigint, session_id bigint, seq int, typed_at timestamp_ntz, received_at timestamp_ntz, text string, locale string"
 )
 PREDICTION_COLUMNS = ["input_id", "status", "matched_context", "next_word", "completion"]
-
-# How long after an input's arrival a repeated delivery of it is still dropped.
-DEFAULT_DUPLICATE_DELAY = "1 hour"
+PREDICTION_SCHEMA = "input_id bigint, status string, matched_context string, next_word string, completion string"
 
 
 def read_typed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,79 +39,6 @@ def read_typed_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def drop_repeated_deliveries(events: DataFrame, delay: str = DEFAULT_DUPLICATE_DELAY) -> DataFrame:
-    """One event per ``input_id``; state for an id is kept ``delay`` past its arrival.
-
-    The watermark runs on the arrival time (``received_at``, stored without a
-    time zone and read as UTC), which grows with the stream; the typing time
-    can lag it by hours and is not used. An event arriving more than
-    ``delay`` behind the latest arrival already seen would be dropped.
-    """
-    arrivals = events.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return arrivals.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["input_id"]).drop("_arrival")
-
-
-def frozen_index(model: DataFrame) -> tuple[DataFrame, int]:
-    """The model's best continuation per match key, and the longest context length.
-
-    The index is written once, partitioned by the key's word count, so the
-    join for each back-off length reads only its own partition.
-    """
-    spark = model.sparkSession
-    max_context = max(model_max_order(model) - 1, 0)
-    keyed = continuation_index(model).select(
-        "match_key", "next_word", F.size(F.split("match_key", " ")).cast("int").alias("key_words")
-    )
-    path = write_table(keyed, fresh_path(spark, "stream-index"), ("key_words",))
-    # The schema is given so that an empty index (no partition folders) reads back too.
-    schema = "match_key string, next_word string, key_words int"
-    return spark.read.schema(schema).option("basePath", path).parquet(path), max_context
-
-
-def answer_stream(events: DataFrame, index: DataFrame, max_context: int) -> DataFrame:
-    """Back-off predictions for a (streaming or static) DataFrame of ``input_id, text`` rows.
-
-    One stateless left join per suffix length ``L`` (1..max_context) to the
-    keys of ``L`` words; the longest hit gives the answer. Columns:
-    ``input_id, status, matched_context, next_word, completion``.
-    """
-    normalized = normalize_inputs(events.select("input_id", "text"))
-    words = F.split(F.col("key"), " ")
-    answered = normalized
-    for length in range(1, max_context + 1):
-        suffix = F.when(
-            ~F.col("is_empty") & (F.col("words") >= length), F.array_join(F.slice(words, -length, length), " ")
-        )
-        level = index.where(F.col("key_words") == length).select(
-            F.col("match_key").alias(f"_key{length}"), F.col("next_word").alias(f"_word{length}")
-        )
-        answered = answered.withColumn(f"_suffix{length}", suffix).join(
-            level, F.col(f"_suffix{length}") == F.col(f"_key{length}"), "left"
-        )
-    longest_first = list(range(max_context, 0, -1))
-    hit_len = F.coalesce(
-        *[F.when(F.col(f"_word{n}").isNotNull(), F.lit(n)) for n in longest_first], F.lit(None).cast("int")
-    )
-    hit_word = F.coalesce(*[F.col(f"_word{n}") for n in longest_first], F.lit(None).cast("string"))
-    hit_suffix = F.coalesce(
-        *[F.when(F.col(f"_word{n}").isNotNull(), F.col(f"_suffix{n}")) for n in longest_first],
-        F.lit(None).cast("string"),
-    )
-    status = (
-        F.when(F.col("is_empty"), F.lit(EMPTY))
-        .when(hit_len.isNull(), F.lit(UNKNOWN))
-        .when(hit_len == F.col("words"), F.lit(DIRECT))
-        .otherwise(F.lit(BACKOFF))
-    )
-    return answered.select(
-        "input_id",
-        status.alias("status"),
-        hit_suffix.alias("matched_context"),
-        hit_word.alias("next_word"),
-        F.when(hit_word.isNotNull(), F.concat(F.col("squished"), F.lit(" "), hit_word)).alias("completion"),
-    )
-
-
 def start_stream_predict(
     model: DataFrame,
     source: str,
@@ -121,28 +46,33 @@ def start_stream_predict(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    duplicate_delay: str = DEFAULT_DUPLICATE_DELAY,
 ) -> StreamingQuery:
-    """Start answering the typed-input stream in ``source`` into a Parquet sink.
+    """Start answering the typed-input stream in ``source`` into tables below ``output_dir``.
 
     ``available_now`` processes what is in the source and stops; otherwise
-    the query runs until stopped. Restarting with the same checkpoint resumes
+    the query runs until stopped. Restarting with the same folders resumes
     where the last committed batch ended.
     """
     spark = model.sparkSession
-    index, max_context = frozen_index(model)
-    events = drop_repeated_deliveries(read_typed_stream(spark, source, max_files_per_trigger), duplicate_delay)
-    writer = (
-        answer_stream(events, index, max_context)
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+    index = materialize(continuation_index(model), "stream-index")
+    max_context = max(model_max_order(model) - 1, 0)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        if committed_batches(batch.sparkSession, output_dir, str(batch_id)):
+            return
+        inputs = normalize_inputs(distinct_inputs(batch).select("input_id", "text"))
+        answers = predict_normalized(inputs, index, max_context).select(*PREDICTION_COLUMNS)
+        answers.write.mode("errorifexists").parquet(f"{output_dir}/commits/batch={batch_id}/{uuid.uuid4().hex}")
+
+    events = read_typed_stream(spark, source, max_files_per_trigger)
+    writer = events.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_stream_answers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed answers of a stream_predict sink, as a batch DataFrame."""
-    return spark.read.parquet(output_dir).select(*PREDICTION_COLUMNS)
+    """The committed answers of a stream, one row per input."""
+    done = list(committed_batches(spark, output_dir).values())
+    if not done:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(*done).distinct()
