@@ -157,3 +157,15 @@ def test_empty_statuses_render_messages(spark, tiny_model, inputs):
     shown = {r["input_id"]: r["display"] for r in predict.complete_phrase(predict.predict_backoff(tiny_model, inputs)).collect()}
     assert shown[13] == "Start typing!" and shown[12] == "Word not in dictionary" and shown[1] == "she was happy"
     assert F is not None
+
+
+def test_words_with_odd_spaces_do_not_stop_predictions(spark):
+    # Made-up stored words: a leading space, a double space, only spaces.
+    rows = [(" was", 2, 5, "was"), ("he  was", 3, 4, "was"), ("  ", 2, 3, ""), ("he was", 2, 9, "was")]
+    model = spark.createDataFrame(rows, "ngram string, n int, frequency long, next_word string")
+    model = model.selectExpr("*", "0.5D as prop", "'' as context")
+    inputs = spark.createDataFrame([(1, "he"), (2, "zz")], "input_id long, text string")
+    from wordcast.operators.predict import predict_backoff
+
+    found = {r.input_id: (r.status, r.next_word) for r in predict_backoff(model, inputs).collect()}
+    assert found == {1: ("direct", "was"), 2: ("unknown", None)}

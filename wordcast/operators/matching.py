@@ -46,8 +46,9 @@ def _cut_points(word: Column, rule: str) -> Column:
     runs = F.regexp_extract_all(word, F.lit(_RUNS), F.lit(0))
     count = F.size(runs)
     # The word is followed by a space (a non-word character), so cutting at
-    # its end is a boundary only when it ends in a word character.
-    last = F.when(F.element_at(runs, -1).rlike("^" + UNICODE_WORD), count).otherwise(count - 1)
+    # its end is a boundary only when it ends in a word character. An empty
+    # word (stored n-grams can hold double spaces) has no runs and no cuts.
+    last = F.when(F.try_element_at(runs, F.lit(-1)).rlike("^" + UNICODE_WORD), count).otherwise(count - 1)
     return F.when(
         last >= 1,
         F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda j: F.array_join(F.slice(runs, 1, j), "")),

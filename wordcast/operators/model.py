@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import english_tokens, multilingual_tokens, ngram_context, ngram_last_word, ngram_order
 from wordcast.operators.ngrams import count_ngrams, document_ngram_occurrences, line_ngram_occurrences
+from wordcast.storage import materialize
 
 
 def annotate(counts: DataFrame, ngram: str = "ngram") -> DataFrame:
@@ -130,13 +131,17 @@ def build_multilingual_model(sampled: DataFrame, sparse: float = 0.99, max_n: in
     of each source). Each source is one document whose runs cross lines.
     Terms are kept when their document frequency within the language is above
     ``D * (1 - sparse)``, D being the language's number of documents.
+    The sample is written once, since several steps read it.
     Columns: ``lang, ngram, n, frequency, context, next_word``.
     """
+    sampled = materialize(sampled, "sampled-lines")
     per_doc = source_term_counts(sampled, max_n, min_chars)
-    documents = sampled.select("doc_id", "lang").distinct()
-    dense = keep_dense_terms(per_doc, documents, sparse).select("lang", "ngram")
-    summed = per_doc.groupBy("lang", "ngram", "n").agg(F.sum("frequency").alias("frequency"))
-    kept = summed.join(dense, ["lang", "ngram"], "left_semi")
+    documents = sampled.select("doc_id", "lang").distinct().groupBy("lang").agg(F.count("*").alias("_docs"))
+    summed = per_doc.groupBy("lang", "ngram", "n").agg(
+        F.sum("frequency").alias("frequency"), F.count("*").alias("_in_docs")
+    )
+    dense = F.col("_in_docs").cast("double") > F.col("_docs").cast("double") * (F.lit(1.0) - F.lit(float(sparse)))
+    kept = summed.join(F.broadcast(documents), "lang").where(dense)
     return kept.withColumns(
         {"context": ngram_context("ngram"), "next_word": ngram_last_word("ngram")}
     ).select("lang", "ngram", "n", "frequency", "context", "next_word")

@@ -87,7 +87,7 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     model = save_and_reload(models.build_english_model(split.where(F.col("split") == "train")))
     cases = evaluate.evaluation_cases(split.where(F.col("split") == "test"))
-    scored = _written(evaluate.score_cases(model, cases), "scored-test-set")
+    scored = _written(evaluate.score_cases(model, cases, max_order=4), "scored-test-set")
     return evaluate.accuracy_report(scored)
 
 

@@ -50,7 +50,8 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct corpus languages: ``lang``."""
-    return corpus_source.corpus_languages(tables.tagged_corpus(spark, tables_dir))
+    files = tables.ingest(spark, tables_dir).select("path").distinct()
+    return corpus_source.corpus_languages(corpus_source.tag_source(files))
 
 
 def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
@@ -133,16 +134,10 @@ def merge_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-language n-gram tables combined into one table with ``lang``.
 
     All languages are counted in one pass (one scan, one shuffle by
-    language and n-gram) and written as one table partitioned by language,
-    so each language's table is its own folder. Reading the folders back
-    combines them; languages are disjoint, so nothing is summed or dropped
-    across them.
+    language and n-gram), which gives the combined table at once: languages
+    are disjoint, so nothing is summed or dropped across them.
     """
-    from wordcast.storage import fresh_path, write_table
-
-    counts = ngram_counts_by_language(spark, tables_dir)
-    path = write_table(counts, fresh_path(spark, "language-tables"), ("lang",))
-    return spark.read.option("basePath", path).parquet(path).select("lang", "ngram", "n", "frequency")
+    return ngram_counts_by_language(spark, tables_dir)
 
 
 def ngram_counts_across_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +225,7 @@ def annotate_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ngram",
         F.size(runs).cast("int").alias("n"),
         F.array_join(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), " ").alias("context"),
-        F.element_at(runs, -1).alias("next_word"),
+        F.try_element_at(runs, F.lit(-1)).alias("next_word"),
     )
 
 
@@ -385,7 +380,8 @@ def learn_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model after one batch of all typed inputs, proportions recomputed."""
     model = load_model(spark, tables_dir)
-    return learn.update_model(model, learn.batch_deltas(model, _judged(spark, tables_dir, model)))
+    judged = materialize(_judged(spark, tables_dir, model), "judged-inputs")
+    return learn.update_model(model, learn.batch_deltas(model, judged))
 
 
 def session_keystroke_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +405,7 @@ def score_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test n-gram predicted by the frozen training model and marked."""
     split = _split_lines(spark, tables_dir)
     model = models.build_english_model(split.where("split = 'train'"))
-    return evaluate.score_cases(model, evaluate.evaluation_cases(split.where("split = 'test'")))
+    return evaluate.score_cases(model, evaluate.evaluation_cases(split.where("split = 'test'")), max_order=4)
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

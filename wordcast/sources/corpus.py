@@ -95,7 +95,8 @@ def read_corpus_files(spark: SparkSession, root: str, glob: str = CORPUS_FILE_GL
         ),
     )
     lines = raw.join(offsets, ["file_path", "block_start"]).select(
-        F.regexp_replace("file_path", "^file:", "").alias("path"),
+        # Spark gives paths URL-encoded; a plus sign stands for itself there.
+        F.url_decode(F.replace(F.regexp_replace("file_path", "^file:", ""), F.lit("+"), F.lit("%2B"))).alias("path"),
         (F.col("line_offset") + F.col("row_id") - F.col("first_id")).alias("line_no"),
         "text",
     )

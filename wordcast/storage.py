@@ -7,7 +7,6 @@ sub-folder, so a job never overwrites a path that it or another job reads.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,10 +62,3 @@ def materialize(df: DataFrame, kind: str) -> DataFrame:
     path = fresh_path(spark, kind)
     write_table(df, path)
     return spark.read.parquet(path)
-
-
-def local_path_exists(path: str) -> bool:
-    """True when a ``file:`` or plain local path exists (for local tools only)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return os.path.exists(path)
