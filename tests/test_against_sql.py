@@ -36,6 +36,11 @@ ODD = [
     "learn_unknown",
     "update_model",
     "session_end_model_update",
+    "multilingual_prediction_job",
+    "live_prediction_accuracy",
+    "retraining_job",
+    "training_size_accuracy",
+    "ngram_coverage",
 ]
 
 

@@ -108,3 +108,15 @@ def top_k_per_key(keys: DataFrame, k: int, key_cols: Sequence[str] = ("match_key
     """
     order = Window.partitionBy(*key_cols).orderBy(F.desc("frequency"), F.asc("ngram"))
     return keys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def changed_predictions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Contexts whose best continuation differs between two models, or that only one has.
+
+    Columns: ``context, old_word, new_word``, null where that model lacks the context.
+    """
+    words = [
+        best_per_key(model.where(F.col("n") >= 2), key_cols=("context",)).select("context", F.col("next_word").alias(name))
+        for model, name in ((old, "old_word"), (new, "new_word"))
+    ]
+    return words[0].join(words[1], "context", "full").where(~F.col("old_word").eqNullSafe(F.col("new_word")))

@@ -13,17 +13,23 @@ phrase, and joined back to the inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import is_blank, space_words, squish
 from wordcast.operators.matching import BOUNDARY, PREFIX, best_per_key, match_keys, top_k_per_key
+from wordcast.storage import materialize
 
 DIRECT = "direct"
 BACKOFF = "backoff"
 UNKNOWN = "unknown"
 EMPTY = "empty"
 
+# Slices that the inputs of one phrase are dealt into when all candidates are listed.
+PHRASE_SLICES = 64
+
 # Messages shown instead of a completion.
 NOT_IN_DICTIONARY = "Word not in dictionary"
 START_TYPING = "Start typing!"
@@ -72,39 +78,51 @@ def continuation_index(model: DataFrame, rule: str = BOUNDARY) -> DataFrame:
     return best_per_key(match_keys(model, rule))
 
 
-def longest_hits(keys: DataFrame, index: DataFrame, max_context: int) -> DataFrame:
+def longest_hits(keys: DataFrame, index: DataFrame, max_context: int, by: Sequence[str] = ()) -> DataFrame:
     """For distinct ``key, words`` rows, the longest suffix with a continuation.
 
-    Columns: ``key, len, suffix, next_word``. Keys without any hit are absent.
+    With ``by`` columns, an input draws only on index rows that are equal in them.
+    Columns: ``key, *by, len, suffix, next_word``. Keys without any hit are absent.
     """
     words = F.split(F.col("key"), " ")
     top = F.least(F.col("words"), F.lit(max(int(max_context), 1)))
     suffixes = keys.select(
-        "key", "words", F.explode(F.sequence(F.lit(1), top)).alias("len")
+        "key", *by, "words", F.explode(F.sequence(F.lit(1), top)).alias("len")
     ).withColumn("suffix", F.array_join(F.slice(words, -F.col("len"), F.col("len")), " "))
-    hits = suffixes.join(index.select("match_key", "next_word"), suffixes["suffix"] == index["match_key"])
-    best = hits.groupBy("key").agg(F.max(F.struct("len", "suffix", "next_word")).alias("_hit"))
+    hits = suffixes.join(index.select(*by, F.col("match_key").alias("suffix"), "next_word"), [*by, "suffix"])
+    best = hits.groupBy("key", *by).agg(F.max(F.struct("len", "suffix", "next_word")).alias("_hit"))
     return best.select(
         "key",
+        *by,
         F.col("_hit.len").cast("int").alias("len"),
         F.col("_hit.suffix").alias("suffix"),
         F.col("_hit.next_word").alias("next_word"),
     )
 
 
-def predict_normalized(normalized: DataFrame, index: DataFrame, max_context: int) -> DataFrame:
+def predict_normalized(
+    normalized: DataFrame, index: DataFrame, max_context: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Back-off predictions for normalized inputs (all their columns are kept).
 
-    Adds ``status, matched_context, next_word, completion``.
+    Adds ``status, matched_context, next_word, completion``. ``by`` is as in
+    :func:`longest_hits`; its columns must not be null.
     """
-    keys = normalized.where(~F.col("is_empty")).select("key", "words").distinct()
-    hits = longest_hits(keys, index, max_context) if max_context > 0 else None
+    keys = normalized.where(~F.col("is_empty")).select("key", *by, "words").distinct()
+    hits = longest_hits(keys, index, max_context, by) if max_context > 0 else None
     if hits is None:
         joined = normalized.withColumn("len", F.lit(None).cast("int")).withColumn(
             "suffix", F.lit(None).cast("string")
         ).withColumn("next_word", F.lit(None).cast("string"))
     else:
-        joined = normalized.join(hits, "key", "left")
+        # Blank inputs share the key ''. Each joins by a key of its own, which
+        # matches nothing (keys never start with a space), so they stay spread.
+        own_key = F.when(F.col("is_empty"), F.concat(F.lit(" "), F.col("input_id").cast("string"))).otherwise(F.col("key"))
+        joined = (
+            normalized.withColumn("_join_key", own_key)
+            .join(hits.withColumnRenamed("key", "_join_key"), ["_join_key", *by], "left")
+            .drop("_join_key")
+        )
     status = (
         F.when(F.col("is_empty"), F.lit(EMPTY))
         .when(F.col("len").isNull(), F.lit(UNKNOWN))
@@ -146,10 +164,17 @@ def complete_phrase(predictions: DataFrame) -> DataFrame:
 
 
 def candidate_matches(model: DataFrame, normalized: DataFrame, rule: str = BOUNDARY) -> DataFrame:
-    """Every next-order model row that each non-empty input starts: ``input_id, ngram, frequency, next_word``."""
-    keys = match_keys(model, rule)
-    live = normalized.where(~F.col("is_empty")).select("input_id", "key")
-    return live.join(keys, live["key"] == keys["match_key"]).select("input_id", "ngram", "frequency", "next_word")
+    """Every next-order model row that each non-empty input starts: ``input_id, ngram, frequency, next_word``.
+
+    A popular phrase meets all its candidates for each of its inputs. Its
+    inputs are dealt into slices, and the candidates are copied once to each
+    slice in use, so the rows of one phrase are made by many tasks.
+    """
+    deal = F.pmod(F.xxhash64("input_id"), F.lit(PHRASE_SLICES))
+    live = normalized.where(~F.col("is_empty")).select("input_id", "key", deal.alias("slice"))
+    keys = match_keys(model, rule).withColumnRenamed("match_key", "key")
+    dealt = live.select("key", "slice").distinct().join(keys, "key")
+    return live.join(dealt, ["key", "slice"]).select("input_id", "ngram", "frequency", "next_word")
 
 
 def suggest_top_k(model: DataFrame, predictions: DataFrame, k: int = 5, rule: str = BOUNDARY) -> DataFrame:
@@ -170,6 +195,34 @@ def unmatched_inputs(normalized_predictions: DataFrame) -> DataFrame:
     return normalized_predictions.where(F.col("status") == UNKNOWN).select("input_id", "squished", "words")
 
 
+def language_index(lang_model: DataFrame) -> DataFrame:
+    """Best continuation per language and match key, and over all languages.
+
+    ``lang_model`` holds ``lang, ngram, n, frequency, next_word``. Rows for
+    all languages together have the scope ''; there each language's row is a
+    candidate of its own, so frequencies are not added up.
+    Columns: ``scope, match_key, next_word``.
+    """
+    keys = match_keys(lang_model, BOUNDARY, carry=("frequency", "next_word", "lang"))
+    columns = ["match_key", "ngram", "next_word", "frequency"]
+    by_lang = materialize(best_per_key(keys, key_cols=("lang", "match_key")).select("lang", *columns), "language-index")
+    overall = best_per_key(by_lang.select(*columns)).withColumn("lang", F.lit(""))
+    return by_lang.unionByName(overall, allowMissingColumns=True).select(F.col("lang").alias("scope"), "match_key", "next_word")
+
+
+def predict_in_language(index: DataFrame, normalized: DataFrame, max_context: int) -> DataFrame:
+    """Back-off predictions of inputs from their own language's n-grams.
+
+    ``index`` is a :func:`language_index`; ``normalized`` holds normalized
+    inputs with ``lang``. Inputs without a language draw on all of them.
+    Columns: ``input_id, lang, status, matched_context, next_word, completion``.
+    """
+    scoped = normalized.withColumn("scope", F.coalesce("lang", F.lit("")))
+    return predict_normalized(scoped, index, max_context, by=("scope",)).select(
+        "input_id", "lang", "status", "matched_context", "next_word", "completion"
+    )
+
+
 def predict_simple(lang_model: DataFrame, normalized: DataFrame) -> DataFrame:
     """Prefix-match prediction without back-off over per-language counts.
 

@@ -62,3 +62,36 @@ def empty_input_suggestions(model: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("ngram", "frequency", "prop", "rank")
     )
+
+
+def ngram_coverage(counts: DataFrame, percents: Sequence[int] = (50, 90)) -> DataFrame:
+    """How many of the most frequent n-grams cover a share of all occurrences.
+
+    ``counts`` holds ``lang, ngram, n, frequency``. N-grams of equal frequency
+    are interchangeable, so running totals are taken over the distinct
+    frequencies of a language and order, which are few, and the last
+    frequency is filled up by whole n-grams in integer arithmetic.
+    Columns: ``lang, n, percent, ngrams, distinct_ngrams, total``.
+    """
+    group = ["lang", "n"]
+    steps = counts.groupBy(*group, "frequency").agg(F.count(F.lit(1)).alias("tied"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy(F.desc("frequency")).rowsBetween(Window.unboundedPreceding, -1)
+    mass = F.col("frequency") * F.col("tied")
+    running = steps.select(
+        *group,
+        "frequency",
+        "tied",
+        F.coalesce(F.sum(mass).over(before), F.lit(0)).alias("covered"),
+        F.coalesce(F.sum("tied").over(before), F.lit(0)).alias("taken"),
+        F.sum("tied").over(whole).alias("distinct_ngrams"),
+        F.sum(mass).over(whole).alias("total"),
+    )
+    missing = F.col("percent") * F.col("total") - 100 * F.col("covered")
+    return (
+        running.withColumn("percent", F.explode(F.array(*[F.lit(int(p)) for p in percents])))
+        .withColumn("missing", missing)
+        .where((F.col("missing") > 0) & (F.col("missing") <= 100 * mass))
+        .withColumn("ngrams", F.col("taken") + F.expr("(missing + 100 * frequency - 1) div (100 * frequency)"))
+        .select(*group, "percent", "ngrams", "distinct_ngrams", "total")
+    )

@@ -112,6 +112,25 @@ def train_test_split(lines: DataFrame, frac: float = 0.75, seed: int = 133) -> D
     return ranked.select("doc_id", "line_no", label.alias("split"), "text")
 
 
+def growing_training_sets(
+    lines: DataFrame, percents: Sequence[int], frac: float = 0.75, seed: int = 133
+) -> DataFrame:
+    """The split of :func:`train_test_split` with nested training sets.
+
+    ``percent`` is the smallest of ``percents`` whose set holds the line: with
+    T training lines, the set of p percent is the first
+    ``round_half_even(p * T / 100)`` of them in the order of the split. It is
+    null for test lines and for training lines beyond the largest set.
+    Columns: ``split, percent, text``.
+    """
+    hashed = lines.withColumn("_h", seeded_md5(seed, "doc_id", "line_no"))
+    ranked = global_rank(hashed, "_h", ["doc_id", "line_no"], bounded_groups=True)
+    train = rounded_share(frac, F.col("group_size"))
+    sets = [F.when(F.col("rank") <= F.bround(train * F.lit(p) / F.lit(100.0)), F.lit(p)) for p in sorted(percents)]
+    split = F.when(F.col("rank") <= train, "train").otherwise("test")
+    return ranked.select(split.alias("split"), F.coalesce(*sets).cast("int").alias("percent"), "text")
+
+
 def overlapping_draws(lines: DataFrame, train_frac: float = 0.75, test_frac: float = 0.25, seed: int = 133) -> DataFrame:
     """Two independent exact-size draws from the same lines, so they overlap.
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcast.functions.text import ngram_last_word
 from wordcast.operators import audit, evaluate, learn, model as models, predict, reports, sampling
+from wordcast.operators.matching import changed_predictions
 from wordcast.plans import tables
 from wordcast.plans.queries import MODEL_COLUMNS, MULTILINGUAL_SAMPLE, PREDICTION_COLUMNS, SEED, SPARSE, SUGGESTIONS, TOP_K, TRAIN_FRAC
 from wordcast.sources import corpus as corpus_source
@@ -91,6 +93,16 @@ def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.accuracy_report(scored)
 
 
+def retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the English model and list the contexts whose predicted word changes.
+
+    The new model is saved as a snapshot; the saved model is only read.
+    Columns: ``context, old_word, new_word``, null where a model lacks the context.
+    """
+    new = save_and_reload(models.build_english_model(tables.english_lines(spark, tables_dir)))
+    return changed_predictions(tables.model(spark, tables_dir), new)
+
+
 def original_protocol_accuracy(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
     """Accuracy under the original study's protocol.
 
@@ -139,6 +151,21 @@ def batch_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions
 
 
+def multilingual_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a model for each language and answer every typed input in its own language.
+
+    Writes the models (partitioned by language) and the predictions; returns
+    the predictions. Inputs without a language draw on all models.
+    """
+    counts = models.multilingual_ngram_counts(tables.corpus_line_table(spark, tables_dir))
+    by_lang = _written(counts, "language-models", ("lang",))
+    index = predict.language_index(by_lang.withColumn("next_word", ngram_last_word("ngram")))
+    typed = tables.typed(spark, tables_dir)
+    languages = audit.input_language_tagging(typed, tables.sessions(spark, tables_dir)).select("input_id", "lang")
+    inputs = predict.normalize_inputs(audit.distinct_inputs(typed).select("input_id", "text")).join(languages, "input_id", "left")
+    return _written(predict.predict_in_language(index, inputs, evaluate.MAX_ORDER - 1), "language-predictions")
+
+
 def learn_from_batch(model: DataFrame, typed: DataFrame) -> DataFrame:
     """Judge a batch of typed inputs against ``model`` and return the updated model.
 

@@ -27,6 +27,7 @@ SEED = 133
 SPARSE = 0.99
 TRAIN_FRAC = 0.75
 TOP_K = 10
+TRAINING_PERCENTS = (10, 25, 50, 100)
 SUGGESTIONS = 5
 
 
@@ -199,6 +200,11 @@ def top_ngrams_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_ngrams_by_order(ngram_proportions(spark, tables_dir), TOP_K)
 
 
+def ngram_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many n-grams cover half and nine tenths of all occurrences, per language and order."""
+    return reports.ngram_coverage(ngram_counts_by_language(spark, tables_dir))
+
+
 def top_predicted_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the last words of the English top n-grams."""
     return reports.top_predicted_words(top_ngrams_by_order(spark, tables_dir))
@@ -417,3 +423,15 @@ def accuracy_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct test n-grams predicted correctly, per order."""
     return evaluate.accuracy_by_order(score_test_set(spark, tables_dir))
 
+
+def training_size_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on the same test n-grams with growing shares of the training lines."""
+    lines = sampling.growing_training_sets(tables.english_lines(spark, tables_dir), TRAINING_PERCENTS, TRAIN_FRAC, SEED)
+    return evaluate.learning_curve(lines, TRAINING_PERCENTS)
+
+
+def live_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the saved model predicts the word that the user then typed."""
+    model = load_model(spark, tables_dir)
+    typed = predict.normalize_inputs(tables.inputs(spark, tables_dir).select("input_id", "session_id", "seq", "text"))
+    return evaluate.accuracy_while_typing(typed, predict.continuation_index(model), predict.model_max_order(model) - 1)

@@ -153,7 +153,7 @@ CONCAT_BY_SOURCE = f"WITH {_CONCAT_CTES} SELECT doc_id, lang, text FROM document
 
 _SPLIT_CTES = f"""{CORPUS_CTES},
 split_lines AS (
-    SELECT doc_id, line_no,
+    SELECT doc_id, line_no, rn, round_even(0.75 * count(*) OVER (), 0) AS trained,
            CASE WHEN rn <= round_even(0.75 * count(*) OVER (), 0) THEN 'train' ELSE 'test' END AS split, text
     FROM (SELECT *, row_number() OVER (
               ORDER BY md5('133:' || doc_id || ':' || line_no::VARCHAR), doc_id, line_no) AS rn
@@ -572,8 +572,14 @@ SESSION_END_MODEL_UPDATE = (
 
 # ------------------------------------------------------------- evaluation
 
-_EVALUATION_CTES = f"""{_SPLIT_CTES},
-split_tokens AS (SELECT doc_id, line_no, split, {_english_tokens('text')} AS tokens FROM split_lines),
+
+def _evaluation_ctes(percent: int = 100) -> str:
+    """CTEs up to ``scored``, with a model of the first ``percent`` of the training lines."""
+    return f"""{_SPLIT_CTES},
+chosen_lines AS (
+    SELECT * FROM split_lines WHERE split = 'test' OR rn <= round_even({percent} * trained::DOUBLE / 100, 0)
+),
+split_tokens AS (SELECT doc_id, line_no, split, {_english_tokens('text')} AS tokens FROM chosen_lines),
 split_grams AS ({_grams('split_tokens', 'doc_id, line_no, split')}),
 train_counts AS (SELECT ngram, n, count(*)::BIGINT AS frequency FROM split_grams WHERE split = 'train' GROUP BY ngram, n),
 train_model AS ({_annotated('train_counts')}),
@@ -603,6 +609,40 @@ by_order AS (
     FROM scored GROUP BY n
 )"""
 
+_EVALUATION_CTES = _evaluation_ctes()
+
+TRAINING_SIZE_ACCURACY = " UNION ALL ".join(
+    f"""SELECT * FROM (WITH {_evaluation_ctes(percent)}
+SELECT {percent}::INTEGER AS percent, (SELECT count(*) FROM chosen_lines WHERE split = 'train')::BIGINT AS train_lines,
+       count(*)::BIGINT AS cases, count(*) FILTER (WHERE correct)::BIGINT AS correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE correct))::DOUBLE / count(*) END AS accuracy
+FROM scored)"""
+    for percent in (10, 25, 50, 100)
+)
+
+LIVE_PREDICTION_ACCURACY = f"""
+WITH {_PREDICTION_CTES},
+steps AS (
+    SELECT *, lag(key) OVER (PARTITION BY session_id ORDER BY seq, input_id) AS before FROM normalized
+),
+phrases AS (
+    SELECT *, sum(CASE WHEN before <> '' AND NOT is_empty AND starts_with(key, before) THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY session_id ORDER BY seq, input_id) AS phrase
+    FROM steps
+),
+finished AS (
+    SELECT *, first_value(key) OVER (PARTITION BY session_id, phrase ORDER BY seq DESC, input_id DESC) AS final
+    FROM phrases
+),
+typed_next AS (
+    SELECT p.status, lower(p.next_word) = string_split(substr(f.final, length(f.key) + 2), ' ')[1] AS hit
+    FROM finished f JOIN predictions p ON p.input_id = f.input_id
+    WHERE NOT f.is_empty AND starts_with(f.final, f.key || ' ')
+)
+SELECT status, count(*)::BIGINT AS cases, count(*) FILTER (WHERE hit)::BIGINT AS hits,
+       ((count(*) FILTER (WHERE hit))::DOUBLE / count(*))::DOUBLE AS accuracy
+FROM typed_next GROUP BY status"""
+
 EVALUATION_CASES = f"WITH {_EVALUATION_CTES} SELECT ngram, n, frequency, context FROM cases"
 
 SCORE_TEST_SET = f"WITH {_EVALUATION_CTES} SELECT ngram, n, frequency, completion, correct FROM scored"
@@ -630,6 +670,57 @@ SELECT lang, n, ngram, frequency, rk::INTEGER AS rank FROM (
 ) WHERE rk <= 10"""
 
 
+
+def _best_words(model: str) -> str:
+    return f"""
+    SELECT context, next_word FROM (
+        SELECT *, row_number() OVER (PARTITION BY context ORDER BY frequency DESC, ngram) AS rn FROM {model} WHERE n >= 2)
+    WHERE rn = 1"""
+
+
+RETRAINING_JOB = f"""
+WITH {_ENGLISH_MODEL_CTES}, {MODEL_CTES},
+old_words AS ({_best_words('model')}),
+new_words AS ({_best_words('english_model')})
+SELECT coalesce(o.context, w.context) AS context, o.next_word AS old_word, w.next_word AS new_word
+FROM old_words o FULL JOIN new_words w ON w.context = o.context
+WHERE o.next_word IS DISTINCT FROM w.next_word"""
+
+MULTILINGUAL_PREDICTION_JOB = f"""
+WITH {_LANGUAGE_COUNTS_CTES}, {_LANGUAGE_CTES},
+own_candidates AS (
+    SELECT s.input_id, s.len, s.suffix, m.ngram, m.frequency
+    FROM suffixes s JOIN input_languages l ON l.input_id = s.input_id
+    JOIN language_counts m ON m.n = s.len + 1 AND left(m.ngram, 1) = left(s.suffix, 1) AND starts_with(m.ngram, s.suffix)
+         AND (l.lang IS NULL OR m.lang = l.lang)
+    WHERE {_boundary('s.suffix', 'm.ngram')}
+),
+own_best AS (
+    SELECT *, {_LAST_WORD.format('ngram')} AS next_word FROM (
+        SELECT *, row_number() OVER (PARTITION BY input_id ORDER BY len DESC, frequency DESC, ngram) AS rn
+        FROM own_candidates)
+    WHERE rn = 1
+)
+SELECT i.input_id, l.lang,
+       CASE WHEN i.is_empty THEN 'empty' WHEN b.input_id IS NULL THEN 'unknown'
+            WHEN b.len = i.words THEN 'direct' ELSE 'backoff' END AS status,
+       b.suffix AS matched_context, b.next_word, i.squished || ' ' || b.next_word AS completion
+FROM normalized i JOIN input_languages l ON l.input_id = i.input_id LEFT JOIN own_best b ON b.input_id = i.input_id"""
+
+NGRAM_COVERAGE = f"""
+WITH {_LANGUAGE_COUNTS_CTES},
+running AS (
+    SELECT lang, n, row_number() OVER (PARTITION BY lang, n ORDER BY frequency DESC, ngram) AS taken,
+           sum(frequency) OVER (PARTITION BY lang, n ORDER BY frequency DESC, ngram) AS covered,
+           count(*) OVER (PARTITION BY lang, n) AS distinct_ngrams, sum(frequency) OVER (PARTITION BY lang, n) AS total
+    FROM language_counts
+)
+SELECT lang, n, percent::INTEGER AS percent, min(taken)::BIGINT AS ngrams,
+       min(distinct_ngrams)::BIGINT AS distinct_ngrams, min(total)::BIGINT AS total
+FROM running, (VALUES (50), (90)) p(percent)
+WHERE 100 * covered >= percent * total GROUP BY lang, n, percent"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL over the tables registered as views."""
     return {
@@ -697,5 +788,10 @@ def all_queries() -> dict[str, str]:
         "batch_prediction_job": PREDICT_BACKOFF,
         "batch_learning_job": UPDATE_MODEL,
         "session_end_model_update": SESSION_END_MODEL_UPDATE,
+        "multilingual_prediction_job": MULTILINGUAL_PREDICTION_JOB,
+        "live_prediction_accuracy": LIVE_PREDICTION_ACCURACY,
+        "retraining_job": RETRAINING_JOB,
+        "training_size_accuracy": TRAINING_SIZE_ACCURACY,
+        "ngram_coverage": NGRAM_COVERAGE,
         "stream_predict": PREDICT_BACKOFF,
     }
