@@ -39,7 +39,6 @@ ODD = [
     "multilingual_prediction_job",
     "live_prediction_accuracy",
     "retraining_job",
-    "training_size_accuracy",
     "ngram_coverage",
 ]
 
