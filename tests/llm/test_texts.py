@@ -1,9 +1,12 @@
 """Pages, chats, pieces, personal data, leaks and classifiers on small made-up rows."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -14,7 +17,8 @@ from wordcast.llm.personal_data import find_personal_data, redact_personal_data
 from wordcast.llm.pieces import PieceEncoder, decode_pieces, default_model_path, encode_pieces, load_pieces
 from wordcast.llm.quality import keep_good_text, score_quality
 from wordcast.llm.templates import Const, Emit, TemplateError, compile_template, fold, parse
-from wordcast.llm.toxicity import score_toxicity
+from wordcast.llm.toxicity import build_index, score_toxicity, text_terms
+from wordcast.llm.words import text_chunks
 
 
 def test_main_text_of_a_page():
@@ -143,6 +147,35 @@ def test_classifiers_on_held_out_documents(spark, documents):
     assert kept == {i for i, score in quality.items() if score >= 0.3}
 
 
+def test_toxicity_compares_all_terms(spark, documents):
+    pick = random.Random(5)
+    texts = [" ".join(f"w{chr(97 + int(26 * pick.random() ** 3))}{chr(97 + pick.randrange(26))}" for _ in range(30)) for _ in range(400)]
+    toxic = [i % 8 == 0 for i in range(400)]
+    for i in range(0, 400, 8):
+        texts[i] += " rareslur" if i < 40 else " commonslur"  # made-up slurs
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    docs = documents([*enumerate(texts), (1000, texts[1] + " rareslur"), (1001, texts[2] + " unseen"), (1002, "unseen")])
+    found = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert found[1000].score >= 0.5 > found[1001].score
+    assert found[1002].evidence == []
+
+    index = build_index(docs, labels)
+    scale = dict(zip(index.terms.tolist(), index.scale.tolist()))
+    hashed = {word: text_terms(next(text_chunks(pa.array([word])))).hashes.tolist()[0] for text in [*texts, "unseen rareslur"] for word in text.split()}
+
+    def vector(text):
+        counts = Counter(text.split())
+        weights = {word: (1 + math.log(n)) * scale.get(hashed[word], index.new_scale) for word, n in counts.items()}
+        norm = math.sqrt(sum(weight**2 for weight in weights.values()))
+        return {word: weight / norm for word, weight in weights.items()}
+
+    examples = {i: vector(texts[i]) for i in index.ids.tolist()}
+    for i, text in ((1000, texts[1] + " rareslur"), (1001, texts[2] + " unseen"), (3, texts[3])):
+        own = vector(text)
+        cosines = sorted((sum(weight * other.get(word, 0) for word, weight in own.items()) for other in examples.values()), reverse=True)
+        assert [e.similarity for e in found[i].evidence] == pytest.approx(cosines[:15])
+
+
 def test_classifiers_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for score in (score_quality, score_toxicity):

@@ -1,15 +1,18 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Terms that occur in toxic examples more often than chance allows span a small
-TF-IDF space. Each document is compared there with all labelled examples by
-exact cosine. An inverted index with the largest weight of every block of
-examples tells which blocks cannot hold one of the nearest, so these are
-skipped without changing the result.
+Each document is compared with all labelled examples by exact cosine of TF-IDF
+vectors over all terms. Terms weigh the more, the more surely they belong to
+toxic text, but none weighs nothing, so rare slurs of small languages count as
+far as the examples support them and harmless text finds harmless examples.
+Postings of an inverted index add up the rarer terms; the few most common ones
+are kept as full rows, which is cheaper than long postings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,156 +26,191 @@ from wordcast.llm.labelled import MOST_EXAMPLES, training_labels
 from wordcast.llm.words import BETWEEN_LETTERS, Texts, split_words, text_chunks, word_hashes
 
 NEIGHBOURS = 15
-#: Terms of the space at most, the most telling ones first.
-MOST_TERMS = 4096
-#: Expected number of terms that enter the space by chance.
-CHANCE_TERMS = 0.01
-#: Examples of one index block.
-BLOCK = 64
+#: Weight of a term that says nothing about toxicity, as a share of the weight of a surely toxic one.
+NEUTRAL_WEIGHT = 0.02
+#: Evidence (log likelihood ratio) at which a term has half of the full weight.
+HALF_EVIDENCE = 8.0
+#: Terms in more than this share of the examples are kept as full rows, the most common ones first.
+COMMON_SHARE, MOST_COMMON = 0.01, 1024
+#: Documents compared at a time.
+GROUP = 64
 #: The share of toxic examples counts as so many votes besides the neighbours'.
 PRIOR_VOTES = 0.5
 
 SCORED = "doc_id long, score double, evidence array<struct<doc_id:long,similarity:double,label:int>>"
 
 
-class ExampleIndex(NamedTuple):
-    """Labelled examples in the space of telling terms."""
+class Terms(NamedTuple):
+    """How often each text holds each of its distinct words, sorted by text."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
+
+class Weights(NamedTuple):
+    """Examples as unit vectors, by term."""
+
+    postings: np.ndarray
+    common: np.ndarray  # row of each common term, -1 for others
+    rows: np.ndarray  # common terms x examples
+
+
+@dataclass
+class ExampleIndex:
+    """Labelled examples by term, small enough to send to every executor."""
 
     terms: np.ndarray  # sorted hashes
-    idf: np.ndarray
-    weights: np.ndarray  # blocks x terms x examples of a block
-    largest: np.ndarray  # blocks x terms
+    scale: np.ndarray  # weight of each term
+    new_scale: float  # weight of terms that no example holds
+    bounds: np.ndarray  # postings of each term
+    owners: np.ndarray
+    counts: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     prior: float
-    without_terms: float  # share of toxic ones among examples without any of the terms
 
-
-def term_counts(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the given terms occur in which text, and how often."""
+    @cached_property
+    def weights(self) -> Weights:
+        """Worked out where it is used, once for each process."""
+        lengths = np.diff(self.bounds)
+        postings = (1 + np.log(self.counts, dtype=np.float64)) * np.repeat(self.scale, lengths)
+        postings /= np.sqrt(np.bincount(self.owners, postings**2, minlength=len(self.ids)))[self.owners]
+        places = np.argsort(-lengths, kind="stable")[:MOST_COMMON]
+        places = np.sort(places[lengths[places] > COMMON_SHARE * len(self.ids)])
+        common = np.full(len(self.terms), -1)
+        common[places] = np.arange(len(places))
+        rows = np.zeros((len(places), len(self.ids)))
+        for row, place in zip(rows, places.tolist()):
+            own = slice(self.bounds[place], self.bounds[place + 1])
+            row[self.owners[own]] = postings[own]
+        return Weights(postings, common, rows)
+
+
+def text_terms(texts: Texts) -> Terms:
+    """Distinct words of each text."""
     words = split_words(texts, BETWEEN_LETTERS)
     hashes = word_hashes(texts.data, words)
-    place = np.minimum(np.searchsorted(terms, hashes), max(len(terms) - 1, 0))
-    hits = np.flatnonzero(terms[place] == hashes) if len(terms) else np.zeros(0, np.int64)
-    row = np.searchsorted(words.bounds, hits, "right") - 1
-    pairs, counts = np.unique(row * max(len(terms), 1) + place[hits], return_counts=True)
-    return pairs // max(len(terms), 1), pairs % max(len(terms), 1), counts
-
-
-def unit_rows(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, size: int) -> np.ndarray:
-    """TF-IDF vectors of length one (zero for texts without terms)."""
-    vectors = np.zeros((size, len(idf)))
-    vectors[rows, terms] = (1 + np.log(counts)) * idf[terms]
-    norms = np.sqrt((vectors**2).sum(axis=1, keepdims=True))
-    return np.divide(vectors, norms, out=vectors, where=norms > 0)
-
-
-def nearest(index: ExampleIndex, vector: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-    """Places and cosines of the examples nearest to a vector; ties go to the smaller place."""
-    used = np.flatnonzero(vector)
-    bound = index.largest[:, used] @ vector[used]
-    found, similarity = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bound, kind="stable").tolist():
-        if bound[block] <= 0 or len(similarity) >= count and bound[block] < similarity[-1] - 1e-12:
-            break
-        cosines = vector[used] @ index.weights[block, used]
-        hits = np.flatnonzero(cosines > 0)
-        found, similarity = np.append(found, block * BLOCK + hits), np.append(similarity, cosines[hits])
-        best = np.lexsort((found, -similarity.round(12)))[:count]
-        found, similarity = found[best], similarity[best]
-    return found, similarity
-
-
-def _telling_terms(examples: DataFrame) -> list[str]:
-    """Terms that are more frequent in toxic examples than chance allows."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"))
-    totals = examples.agg(F.count("*"), F.sum("label")).first()
-    total, toxic = totals[0], totals[1] or 0
-    if not toxic or toxic == total:
-        return []
-    counts = (
-        examples.select("label", F.explode(words).alias("term")).where("term != ''")
-        .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
+    rows = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(words.bounds))
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    cuts = np.flatnonzero(new)
+    return Terms(rows[cuts], hashes[cuts], np.diff(np.append(cuts, len(rows))))
+
+
+def term_scale(found: np.ndarray, toxic: np.ndarray, size: int, toxic_size: int) -> np.ndarray:
+    """Weight of terms by how many of ``size`` examples hold them, and how many of the toxic ones."""
+    share = min(max(toxic_size / max(size, 1), 1e-9), 1 - 1e-9)
+    rate = toxic / np.maximum(found, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(toxic > 0, toxic * np.log(rate / share), 0)
+        gain += np.where(toxic < found, (found - toxic) * np.log((1 - rate) / (1 - share)), 0)
+    gain = np.where(rate > share, np.maximum(gain, 0), 0) ** 2
+    idf = np.log((size + 1) / (found + 1)) + 1
+    return idf * (NEUTRAL_WEIGHT + (1 - NEUTRAL_WEIGHT) * gain / (gain + HALF_EVIDENCE**2))
+
+
+def index_examples(ids: np.ndarray, labels: np.ndarray, held: Terms) -> ExampleIndex:
+    """Index of examples from their labels and terms."""
+    size = len(ids)
+    terms, places = np.unique(held.hashes, return_inverse=True)
+    found = np.bincount(places, minlength=len(terms))
+    toxic = np.bincount(places[labels[held.rows] > 0], minlength=len(terms))
+    toxic_size = int(labels.sum())
+    order = np.argsort(places, kind="stable")
+    return ExampleIndex(
+        terms, term_scale(found, toxic, size, toxic_size), float(term_scale(np.zeros(1), np.zeros(1), size, toxic_size)[0]),
+        np.concatenate([[0], np.cumsum(found)]), held.rows[order].astype(np.min_scalar_type(size)),
+        held.counts[order].astype(np.min_scalar_type(held.counts.max(initial=0))),
+        ids, labels, float((toxic_size + 0.5) / (size + 1)),
     )
-    share = toxic / total
-    rate = F.col("hits") / F.col("n")
-    rest = F.when(F.col("hits") == F.col("n"), 0.0).otherwise((F.col("n") - F.col("hits")) * F.log((1 - rate) / (1 - share)))
-    gain = F.col("hits") * F.log(rate / share) + rest
-    tested = counts.count()
-    telling = counts.where(rate > share).withColumn("gain", gain).where(F.col("gain") > float(np.log(max(tested, 1) / CHANCE_TERMS)))
-    return [row.term for row in telling.orderBy(F.desc("gain"), "term").limit(MOST_TERMS).collect()]
 
 
-def _hash_terms(terms: list[str]) -> np.ndarray:
-    parts = [np.zeros(0, np.uint64)]
-    for texts in text_chunks(pa.array(terms, pa.string())):
-        parts.append(word_hashes(texts.data, split_words(texts, BETWEEN_LETTERS)))
-    return np.unique(np.concatenate(parts))
-
-
-def _example_terms(terms: Broadcast):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(pc.utf8_lower(pc.fill_null(batch.column(2), ""))):
-                rows, places, counts = term_counts(texts, terms.value)
-                size = len(texts.offsets) - 1
-                ends = np.searchsorted(rows, np.arange(size + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(texts.first, size), batch.column(1).slice(texts.first, size),
-                        pa.ListArray.from_arrays(ends, places), pa.ListArray.from_arrays(ends, counts),
-                    ],
-                    ["doc_id", "label", "places", "counts"],
-                )
-
-    return find
+def cosines(index: ExampleIndex, held: Terms, size: int) -> Iterator[np.ndarray]:
+    """Cosine of each of ``size`` texts with every example."""
+    place = np.minimum(np.searchsorted(index.terms, held.hashes), max(len(index.terms) - 1, 0))
+    known = index.terms[place] == held.hashes if len(index.terms) else np.zeros(len(place), bool)
+    weights = np.full(len(place), index.new_scale)
+    weights[known] = index.scale[place[known]]
+    weights *= 1 + np.log(held.counts)
+    norms = np.sqrt(np.bincount(held.rows, weights**2, minlength=size))
+    rows, place, weights = held.rows[known], place[known], (weights / norms[held.rows])[known]
+    postings, common, common_rows = index.weights
+    row_of = common[place]
+    ends = np.searchsorted(rows, np.arange(size + 1))
+    for first in range(0, size, GROUP):
+        last = min(first + GROUP, size)
+        own = slice(ends[first], ends[last])
+        full = np.flatnonzero(row_of[own] >= 0) + ends[first]
+        vectors = np.zeros((last - first, len(common_rows)))
+        vectors[rows[full] - first, row_of[full]] = weights[full]
+        for row, result in enumerate(vectors @ common_rows, first):
+            rare = np.flatnonzero(row_of[ends[row] : ends[row + 1]] < 0) + ends[row]
+            at = place[rare]
+            starts = index.bounds[at]
+            lengths = index.bounds[at + 1] - starts
+            total = np.cumsum(lengths)
+            if len(total) and total[-1]:
+                posting = np.arange(total[-1]) + np.repeat(starts - total + lengths, lengths)
+                parts = postings[posting] * np.repeat(weights[rare], lengths)
+                result += np.bincount(index.owners[posting], parts, minlength=len(result))
+            yield result
+
+
+def nearest(similarity: np.ndarray, count: int = NEIGHBOURS) -> np.ndarray:
+    """Places of the largest positive values, the largest first; ties go to the smaller place."""
+    least = np.partition(similarity, -count)[-count] - 1e-12 if len(similarity) > count else 0.0
+    found = np.flatnonzero(similarity >= max(least, 1e-12))
+    return found[np.lexsort((found, -similarity[found].round(12)))][:count]
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_chunks(pc.utf8_lower(pc.fill_null(batch.column(2), ""))):
+            held, size = text_terms(texts), len(texts.offsets) - 1
+            ends = np.searchsorted(held.rows, np.arange(size + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).slice(texts.first, size), batch.column(1).slice(texts.first, size),
+                    pa.ListArray.from_arrays(ends, held.hashes.view(np.int64)),
+                    pa.ListArray.from_arrays(ends, held.counts.astype(np.int32)),
+                ],
+                ["doc_id", "label", "terms", "counts"],
+            )
 
 
 def build_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = MOST_EXAMPLES) -> ExampleIndex:
     """Index of at most ``most`` labelled examples (see ``training_labels``); all else follows from them."""
     chosen = F.broadcast(training_labels(labels, label_col, most))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
-    terms = _hash_terms(_telling_terms(examples))
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
-    rows = examples.mapInArrow(_example_terms(shared), "doc_id long, label int, places array<long>, counts array<long>")
-    rows = sorted(rows.collect())
-    labels_of = np.array([row.label for row in rows], np.int64)
-    owner = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
-    places = np.array([place for row in rows for place in row.places], np.int64)
-    counts = np.array([count for row in rows for count in row.counts], np.int64)
-    idf = np.log((len(rows) + 1) / (np.bincount(places, minlength=len(terms)) + 1)) + 1
-    holding = np.unique(owner)
-    blocks = -(-len(holding) // BLOCK)
-    vectors = unit_rows(np.searchsorted(holding, owner), places, counts, idf, blocks * BLOCK)
-    weights = np.ascontiguousarray(vectors.reshape(blocks, BLOCK, len(terms)).transpose(0, 2, 1))
-    prior = float((labels_of.sum() + 0.5) / (len(rows) + 1))
-    rest = np.delete(labels_of, holding)
-    return ExampleIndex(
-        terms, idf, weights, weights.max(axis=2, initial=0), np.array([row.doc_id for row in rows], np.int64)[holding],
-        labels_of[holding], prior, float((rest.sum() + prior) / (len(rest) + 1)),
+    found = examples.mapInArrow(_example_terms, "doc_id long, label int, terms array<long>, counts array<int>").toArrow()
+    found = found.combine_chunks().sort_by("doc_id")
+    sizes = pc.list_value_length(found["terms"]).to_numpy().astype(np.int64)
+    held = Terms(
+        np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(found["terms"]).to_numpy().view(np.uint64),
+        pc.list_flatten(found["counts"]).to_numpy(),
     )
+    return index_examples(found["doc_id"].to_numpy(), found["label"].to_numpy().astype(np.int64), held)
 
 
 def _score(index: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
         for batch in batches:
             for texts in text_chunks(pc.utf8_lower(pc.fill_null(batch.column(1), ""))):
                 size = len(texts.offsets) - 1
-                rows, places, counts = term_counts(texts, known.terms)
-                scores, evidence = np.full(size, known.without_terms), [[] for _ in range(size)]
-                holding, place = np.unique(rows, return_inverse=True)
-                vectors = unit_rows(place, places, counts, known.idf, len(holding))
-                for row, vector in zip(holding.tolist(), vectors):
-                    found, similarity = nearest(known, vector)
-                    votes = similarity**2
-                    toxic = known.labels[found]
+                scores, evidence = np.zeros(size), []
+                for row, similarity in enumerate(cosines(known, text_terms(texts), size)):
+                    found = nearest(similarity)
+                    votes, toxic = similarity[found] ** 2, known.labels[found]
                     scores[row] = (votes @ toxic + PRIOR_VOTES * known.prior) / (votes.sum() + PRIOR_VOTES)
-                    evidence[row] = [
+                    evidence.append([
                         {"doc_id": a, "similarity": b, "label": c}
-                        for a, b, c in zip(known.ids[found].tolist(), similarity.tolist(), toxic.tolist())
-                    ]
-                kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
+                        for a, b, c in zip(known.ids[found].tolist(), similarity[found].tolist(), toxic.tolist())
+                    ])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, size), pa.array(scores), pa.array(evidence, kind)],
                     ["doc_id", "score", "evidence"],
@@ -187,9 +225,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic")
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and a 0/1 column.
     Returns ``doc_id, score, evidence`` for each row: the higher the score,
     the likelier the label is 1, and ``evidence`` lists the examples that
-    voted. A text without telling terms, an empty or null one included, gets
-    the share of toxic ones among such examples. Without labels of both kinds
-    every text gets the overall share. Other columns are ignored.
+    voted. A text that shares no word with any example, an empty or null one
+    included, gets the share of toxic examples. Other columns are ignored.
     """
     bound_text_batches(docs.sparkSession)
     index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, label_col))
