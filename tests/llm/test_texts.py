@@ -122,6 +122,19 @@ def test_leaks_with_other_values(spark, documents):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 1, False), (1, 1, True)]
 
 
+def test_literal_leaks_of_any_case_and_length(spark, documents):
+    questions = [
+        "why does the żółw swim in the river when every winter day is so cold and long",
+        "What is 12 + 35 - 17 * 4 / 2 + 81 - 6 * 33 + 5 ?",
+        "Who painted the red door ?",
+    ]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [f"Before that {question} And after ." for question in questions]
+    texts += [text.upper() for text in texts] + ["Who painted the door ? The red door"]
+    found = find_leaks(documents(list(enumerate(texts))), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in found) == [(i, i % 3, 1.0, False) for i in range(6)]
+
+
 def test_classifiers_on_held_out_documents(spark, documents):
     pick = random.Random(4)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "en", "in", "on")]
