@@ -135,6 +135,21 @@ def test_literal_leaks_of_any_case_and_length(spark, documents):
     assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in found) == [(i, i % 3, 1.0, False) for i in range(6)]
 
 
+def test_leaks_with_words_put_in_or_replaced(spark, documents):
+    long, median, short = ([f"{kind}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(n)] for kind, n in (("l", 59), ("m", 38), ("s", 15)))
+    items = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate((long, median, short))], "item_id long, text string")
+    texts = [
+        long[20:45],
+        [*median[:19], "new", *median[19:]],
+        [*median[:12], *median[13:25], *median[26:]],
+        [*short[:7], "new", *short[8:]],
+        long[:8],
+        [*short[:6], *["far"] * 30, *median[:6]],
+    ]
+    found = find_leaks(documents([(i, " ".join(["start", *words, "end"])) for i, words in enumerate(texts)]), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(0, 0, False), (1, 1, False), (2, 1, False), (3, 2, False)]
+
+
 def test_classifiers_on_held_out_documents(spark, documents):
     pick = random.Random(4)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "en", "in", "on")]

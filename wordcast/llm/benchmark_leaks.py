@@ -30,6 +30,10 @@ WINDOW, MOST_SLOTS = 8, 3
 PLAIN_WINDOW = 6
 #: Share of a question's words that a document must hold in place.
 LEAST_SHARE = 0.5
+#: So many matching words in a row are a leak, whatever their share of the question.
+LEAST_RUN = 13
+#: Words that may be put in or left out between two parts of one match.
+MOST_DRIFT = 10
 #: Bits of the filter that drops most other windows before the join.
 FILTER_BITS = 1 << 24
 
@@ -140,6 +144,38 @@ def matches_by_shift(hits: list[dict]) -> dict[int, Match]:
     return {shift: match for shift, match in matches.items() if shift not in mixed}
 
 
+def longest_run(places: set[int]) -> int:
+    """Length of the longest run of consecutive numbers."""
+    longest = 0
+    for place in places:
+        if place - 1 not in places:
+            end = place
+            while end in places:
+                end += 1
+            longest = max(longest, end - place)
+    return longest
+
+
+def joined_matches(matches: dict[int, Match]) -> Iterator[Match]:
+    """Add up matches at neighbouring offsets, the longest first, as long as they agree on values."""
+    near: list[list[Match]] = []
+    last = None
+    for shift in sorted(matches):
+        if last is None or shift - last > MOST_DRIFT:
+            near.append([])
+        near[-1].append(matches[shift])
+        last = shift
+    for group in near:
+        group.sort(key=lambda match: -len(match.places))
+        joined = Match(set(), {})
+        for match in group:
+            if all(joined.values.get(asked, given) == given for asked, given in match.values.items()):
+                if not match.places <= joined.places:  # what is held already needs no other values
+                    joined.places.update(match.places)
+                    joined.values.update(match.values)
+        yield joined
+
+
 def _leaks(least_share: float):
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,8 +183,8 @@ def _leaks(least_share: float):
             for row in batch.to_pylist():
                 found = [
                     (len(match.places) / row["total"], all(asked == given for asked, given in match.values.items()))
-                    for match in matches_by_shift(row["hits"]).values()
-                    if len(match.places) >= least_share * row["total"]
+                    for match in joined_matches(matches_by_shift(row["hits"]))
+                    if len(match.places) >= least_share * row["total"] or longest_run(match.places) >= LEAST_RUN
                 ]
                 if found:
                     share, same = max(found)
@@ -165,8 +201,9 @@ def _leaks(least_share: float):
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Documents that hold a benchmark question, word for word or re-parameterised.
+    """Documents that hold a benchmark question or a long passage of one, word for word or re-parameterised.
 
+    Words may be put in, left out or replaced between the matching parts.
     ``benchmark`` has ``item_id, text``. Returns ``doc_id, item_id, share,
     changed`` for each such pair: the share of the question's words found in
     place, and whether numbers, names or units differ. Questions of fewer than
