@@ -32,6 +32,13 @@ def test_main_text_of_a_page():
     assert main_text("<p>cut off <b") == "cut off"
 
 
+def test_short_paragraphs_in_blocks_of_their_own():
+    paragraphs = ["Long words, and more. " * 200, "A short remark, no more.", "Some words follow. " * 5, "The end of it."]
+    menu = "<div><ul><li>Home</li><li>More</li></ul></div>"
+    page = f"<body>{menu}{''.join(f'<div><p>{text}</p></div>' for text in paragraphs)}</body>"
+    assert main_text(page) == "\n".join(text.strip() for text in paragraphs)
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, None), (None, "u", ""), (1, "u", "<nav>x</nav>"), (2, "u", "<p>a</p>")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()

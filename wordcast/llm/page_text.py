@@ -146,13 +146,13 @@ def main_text(page: str) -> str:
     if not blocks:
         return ""
     keys = [(block.section, block.path) for block in blocks]
-    ratios: dict[tuple, _Ratio] = {}
-    for key, block in zip(keys, blocks):
-        ratio = ratios.setdefault(key, _Ratio())
+    ratios: dict[tuple[str, ...], _Ratio] = {}  # by path alone, so that blocks in sections of their own count together
+    for block in blocks:
+        ratio = ratios.setdefault(block.path, _Ratio())
         ratio.blocks += 1
         ratio.weight += len(block.parts[0]) + MARK_WEIGHT * len(_MARK.findall(block.parts[0]))
-    order = list(ratios)
-    raw = [ratios[key].weight / ratios[key].blocks for key in order]
+    order = list(dict.fromkeys(keys))
+    raw = [ratios[path].weight / ratios[path].blocks for _, path in order]
     fused: dict[int, float] = {}
     for i, (section, _) in enumerate(order):
         near = [raw[j] for j in (i - 1, i, i + 1) if 0 <= j < len(order) and order[j][0] == section]
