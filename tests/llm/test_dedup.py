@@ -117,6 +117,7 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
 def test_empty_tables_and_missing_ids(spark, documents):
     assert near_duplicate_groups(documents([])).count() == 0
     assert remove_repeated_passages(documents([])).count() == 0
+    assert [r.kept_text for r in remove_repeated_passages(documents([(1, None), (2, " ")])).collect()] == ["", ""]
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     text = " ".join(map(str, range(30)))
     rows = documents([(None, text), (4, text), (4, text), (2, text)])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wordcast.llm.benchmark_leaks import find_leaks
 from wordcast.llm.chats import format_conversations, read_conversations
+from wordcast.llm.conversation_repair import conversation_digests, repair_conversations
 from wordcast.llm.labelled import held_out
 from wordcast.llm.minhash_dedup import near_duplicate_groups
 from wordcast.llm.page_text import extract_main_text
@@ -19,6 +20,8 @@ from wordcast.llm.quality import score_quality
 from wordcast.llm.substring_dedup import remove_repeated_passages
 from wordcast.llm.toxicity import score_toxicity
 from wordcast.llm.vector_dedup import near_duplicate_vectors
+from wordcast.llm.vector_search import exact_top_k
+from wordcast.llm.word_runs import find_word_runs
 
 #: Shares of equal shingles, and cosines, from which documents and vectors count as copies.
 SIMILAR_TEXTS, SIMILAR_VECTORS = 0.85, 0.93
@@ -114,3 +117,48 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal documents."""
     return near_duplicate_groups(_table(spark, folder, "documents"), SIMILAR_TEXTS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest embeddings of every hundredth one, by exact inner product."""
+    return exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and repair of conversations, with a digest of the repaired turns.
+
+    Returns a row for each of ``conversations`` (column ``conv_id``), also for
+    those without turns.
+    """
+    found, repaired = repair_conversations(turns)
+    known = conversations.select("conv_id").distinct()
+    summed = known.join(found, "conv_id", "left").join(conversation_digests(repaired), "conv_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return summed.select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", _sha256(F.lit(""))).alias("repaired_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its strongest run, and digests of all runs and of the rest.
+
+    The strongest run repeats its period most often; ties go to the first one, then to the shortest period.
+    """
+
+    def stronger(a: Column, b: Column) -> Column:
+        gain = b["length"] * a["period"] - a["length"] * b["period"]
+        first = F.when(gain != 0, gain).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(first).cast("int")
+
+    best = F.get(F.array_sort("runs", stronger), F.lit(0))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = find_word_runs(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        _sha256(F.array_join(line, "")).alias("runs_sha256"),
+        _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )

@@ -24,7 +24,7 @@ from wordcast.llm.id_filter import is_set
 from wordcast.llm.words import (
     Texts,
     Words,
-    blanks_as_spaces,
+    join_words,
     mix,
     run_hashes,
     run_starts,
@@ -223,21 +223,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = words.bounds[owner] + (packed >> 32)
             edges = np.bincount(first, minlength=total + 1) - np.bincount(first + (packed & 0xFFFFFFFF), minlength=total + 1)
             keep = np.cumsum(edges)[:total] == 0
-            owner = np.repeat(np.arange(rows), counts)[keep]
-            starts, ends = words.starts[keep], words.ends[keep]
-            ends = ends + np.append(owner[1:] == owner[:-1], [False] * bool(len(owner)))  # a blank follows all but the last
-            data = blanks_as_spaces(texts.data)
-            inside = np.zeros(len(data) + 1, np.int8)
-            inside[starts] += 1
-            inside[ends] -= 1
-            kept = data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-            sizes = np.bincount(owner, ends - starts, minlength=rows).astype(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            left = np.bincount(owner, minlength=rows)
+            left = np.bincount(np.repeat(np.arange(rows), counts)[keep], minlength=rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(texts.first, rows), pa.array(counts), pa.array(counts - left),
-                    pa.StringArray.from_buffers(rows, pa.py_buffer(offsets), pa.py_buffer(kept)),
+                    join_words(texts, words, keep),
                 ],
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )

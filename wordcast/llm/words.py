@@ -94,6 +94,22 @@ def split_words(texts: Texts, between: np.ndarray = _BLANK) -> Words:
     return Words(np.searchsorted(starts, offsets), starts, np.flatnonzero(word & after) + 1)
 
 
+def join_words(texts: Texts, words: Words, keep: np.ndarray) -> pa.StringArray:
+    """The words of each text where ``keep`` holds, joined by one space."""
+    rows = len(texts.offsets) - 1
+    owner = np.repeat(np.arange(rows), np.diff(words.bounds))[keep]
+    starts, ends = words.starts[keep], words.ends[keep].copy()
+    ends[:-1] += owner[1:] == owner[:-1]  # a blank follows all but the last
+    data = blanks_as_spaces(texts.data)
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    kept = data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
+    sizes = np.bincount(owner, ends - starts, minlength=rows).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.StringArray.from_buffers(rows, pa.py_buffer(offsets), pa.py_buffer(kept))
+
+
 def _power_tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse modulo 2**64, from 0 to ``size``."""
     have = _powers.get(base)
