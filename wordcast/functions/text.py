@@ -44,8 +44,8 @@ _ASCII_WORD = "[A-Za-z0-9_]"
 
 # A word character for word boundaries and multilingual cleaning:
 # a Unicode letter, a Unicode digit or an underscore.
-UNICODE_WORD = r"[\p{L}\p{N}_]"
-UNICODE_NON_WORD = r"[^\p{L}\p{N}_]"
+UNICODE_WORD = r"[\p{L}\p{Nd}_]"
+UNICODE_NON_WORD = r"[^\p{L}\p{Nd}_]"
 
 # Private-use stand-ins for protected marks. Non-ASCII characters are deleted
 # before protection, so the text cannot already contain them.

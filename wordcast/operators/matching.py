@@ -31,7 +31,7 @@ BOUNDARY = "boundary"
 PREFIX = "prefix"
 
 # Runs of word characters or of non-word characters, in order.
-_RUNS = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
+_RUNS = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]+"
 
 
 def _cut_points(word: Column, rule: str) -> Column:
@@ -110,13 +110,18 @@ def top_k_per_key(keys: DataFrame, k: int, key_cols: Sequence[str] = ("match_key
     return keys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def with_context(model: DataFrame) -> DataFrame:
+    """Model rows that continue something; a stored word with a leading space has an empty context."""
+    return model.where((F.col("n") >= 2) & (F.col("context") != ""))
+
+
 def changed_predictions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Contexts whose best continuation differs between two models, or that only one has.
 
     Columns: ``context, old_word, new_word``, null where that model lacks the context.
     """
     words = [
-        best_per_key(model.where(F.col("n") >= 2), key_cols=("context",)).select("context", F.col("next_word").alias(name))
+        best_per_key(with_context(model), key_cols=("context",)).select("context", F.col("next_word").alias(name))
         for model, name in ((old, "old_word"), (new, "new_word"))
     ]
     return words[0].join(words[1], "context", "full").where(~F.col("old_word").eqNullSafe(F.col("new_word")))

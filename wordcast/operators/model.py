@@ -86,8 +86,11 @@ def build_english_model(lines: DataFrame, min_n: int = 1, max_n: int = 4, min_ch
 
 
 def english_document_counts(lines: DataFrame, max_n: int = 4, min_chars: int = 3) -> DataFrame:
-    """English counts when each source's lines form one document (runs cross lines)."""
-    tokens = english_line_tokens(lines, ("doc_id", "line_no"))
+    """English counts when each source's lines form one document (runs cross lines).
+
+    The tokens are written once, since several steps read them.
+    """
+    tokens = materialize(english_line_tokens(lines, ("doc_id", "line_no")), "line-tokens")
     grams = document_ngram_occurrences(tokens, ["doc_id"], "line_no", max_n=max_n, min_chars=min_chars)
     return count_ngrams(grams)
 
@@ -96,10 +99,15 @@ def source_term_counts(sampled: DataFrame, max_n: int = 4, min_chars: int = 3) -
     """Per-document multilingual counts, one document per source.
 
     ``sampled`` holds ``doc_id, line_no, lang, text``; a document's lines are
-    read in line order and its runs cross lines. Columns:
+    read in line order and its runs cross lines. The tokens are written once,
+    since several steps read them. Columns:
     ``doc_id, ngram, lang, n, frequency``.
     """
-    tokens = multilingual_line_tokens(sampled, ("doc_id", "line_no", "lang"))
+    return document_term_counts(materialize(multilingual_line_tokens(sampled), "line-tokens"), max_n, min_chars)
+
+
+def document_term_counts(tokens: DataFrame, max_n: int = 4, min_chars: int = 3) -> DataFrame:
+    """Counts of :func:`source_term_counts` from tokens: ``doc_id, line_no, lang, tokens``."""
     grams = document_ngram_occurrences(
         tokens, ["doc_id"], "line_no", max_n=max_n, min_chars=min_chars, keep=["lang"]
     )
@@ -131,12 +139,12 @@ def build_multilingual_model(sampled: DataFrame, sparse: float = 0.99, max_n: in
     of each source). Each source is one document whose runs cross lines.
     Terms are kept when their document frequency within the language is above
     ``D * (1 - sparse)``, D being the language's number of documents.
-    The sample is written once, since several steps read it.
+    Its tokens are written once, since several steps read them.
     Columns: ``lang, ngram, n, frequency, context, next_word``.
     """
-    sampled = materialize(sampled, "sampled-lines")
-    per_doc = source_term_counts(sampled, max_n, min_chars)
-    documents = sampled.select("doc_id", "lang").distinct().groupBy("lang").agg(F.count("*").alias("_docs"))
+    tokens = materialize(multilingual_line_tokens(sampled), "line-tokens")
+    per_doc = document_term_counts(tokens, max_n, min_chars)
+    documents = tokens.select("doc_id", "lang").distinct().groupBy("lang").agg(F.count("*").alias("_docs"))
     summed = per_doc.groupBy("lang", "ngram", "n").agg(
         F.sum("frequency").alias("frequency"), F.count("*").alias("_in_docs")
     )

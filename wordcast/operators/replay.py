@@ -41,7 +41,8 @@ REPLAY_SCHEMA = (
 
 
 def _is_word_char(ch: str) -> bool:
-    return ch == "_" or unicodedata.category(ch)[0] in ("L", "N")
+    category = unicodedata.category(ch)
+    return ch == "_" or category[0] == "L" or category == "Nd"
 
 
 def _runs(word: str) -> list[str]:

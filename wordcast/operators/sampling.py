@@ -3,64 +3,73 @@
 Every draw is a deterministic order on a salted MD5 of the row's key, so it
 does not depend on partitioning, task order or retries.
 
-An exact split ("the first T rows by hash") needs each row's global rank.
-A window over all rows would run in a single task, so the rank is built in
-two levels instead: rows are bucketed by the first hex digits of their
-hash, a small table of bucket sizes gives each bucket's offset, and rows are
-ranked only within their bucket. MD5 spreads rows evenly over buckets, so no
-bucket is hot even when one group holds most rows.
+An exact split ("the first T rows by hash") needs only the row at rank T, not
+the rank of every row. It is selected in two steps: rows are counted by the
+first hex digits of their hash, the running sum of these counts tells which
+bucket holds rank T, and only that bucket is sorted. Every row is then
+labelled by comparing its key with the selected one. So no row is shuffled or
+sorted for its label, and texts never are. MD5 spreads rows evenly over the
+buckets, so the sorted one is small even when one group holds most rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import seeded_md5, seeded_md5_tagged
+from wordcast.storage import materialize
 
 # Hex digits of the hash used as the bucket: 16**4 = 65,536 buckets per group.
 BUCKET_HEX_DIGITS = 4
 
 
-def global_rank(
-    df: DataFrame,
-    hash_col: str,
-    tie_cols: Sequence[str],
-    groups: Sequence[str] = (),
-    bounded_groups: bool = False,
+def select_cuts(
+    df: DataFrame, hash_col: str, tie_cols: Sequence[str], ranks: Callable[[Column], Sequence[Column]], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``rank`` (1-based, by hash then ties, within ``groups``) and ``group_size``.
+    """The rows that stand at some ranks by hash, then ties, within ``groups``.
 
-    The bucket table has at most 65,536 rows per group. With
-    ``bounded_groups`` (a known small number of groups) it is broadcast;
-    otherwise Spark picks the join strategy from its runtime size.
+    ``ranks`` gives the wanted ranks (from 1) for the size of a group. Returns
+    one row per group: ``*groups, cuts``, where ``cuts`` maps the position of
+    a rank to ``struct(hash, *ties)``. A rank of 0 has no entry. There should
+    be few groups, and rows should differ in hash or ties.
     """
     groups = list(groups)
-    bucket = F.substring(F.col(hash_col), 1, BUCKET_HEX_DIGITS)
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    offsets = sizes.select(
+    row = F.struct(F.col(hash_col), *tie_cols)
+    keyed = df.select(*groups, F.substring(hash_col, 1, BUCKET_HEX_DIGITS).alias("bucket"), row.alias("row"))
+    sizes = keyed.groupBy(*groups, "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    whole = Window.partitionBy(*groups)
+    running = sizes.select(
         *groups,
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_rows").over(
-                Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_bucket_rows").over(Window.partitionBy(*groups)).alias("group_size"),
+        "bucket",
+        "rows",
+        F.sum("rows").over(whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)).alias("up_to"),
+        F.sum("rows").over(whole).alias("size"),
     )
-    if bounded_groups:
-        offsets = F.broadcast(offsets)
-    in_bucket = F.row_number().over(
-        Window.partitionBy(*groups, "_bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
-    )
-    ranked = keyed.withColumn("_in_bucket", in_bucket).join(offsets, [*groups, "_bucket"])
-    return ranked.withColumn("rank", F.col("_offset") + F.col("_in_bucket")).drop(
-        "_bucket", "_offset", "_in_bucket"
+    wanted = (
+        running.select(*groups, "bucket", "rows", "up_to", F.posexplode(F.array(*ranks(F.col("size")))).alias("cut", "rank"))
+        .withColumn("nth", F.col("rank") - F.col("up_to") + F.col("rows"))
+        .where((F.col("nth") >= 1) & (F.col("nth") <= F.col("rows")))
+        .select(*groups, "bucket", "cut", "nth")
     )
+    place = F.row_number().over(Window.partitionBy(*groups, "bucket", "cut").orderBy("row"))
+    found = keyed.join(F.broadcast(wanted), [*groups, "bucket"]).withColumn("place", place).where("place = nth")
+    return found.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("cut", "row"))).alias("cuts"))
+
+
+def with_cuts(
+    df: DataFrame, hash_col: str, tie_cols: Sequence[str], ranks: Callable[[Column], Sequence[Column]], groups: Sequence[str] = ()
+) -> tuple[DataFrame, Callable[[int], Column]]:
+    """``df`` with the cuts of its group, and a function that tells whether a row is within the i-th rank."""
+    cuts = select_cuts(df, hash_col, tie_cols, ranks, groups).withColumn("_all", F.lit(1))
+    joined = df.withColumn("_all", F.lit(1)).join(F.broadcast(cuts), ["_all", *groups], "left")
+
+    def within(i: int) -> Column:
+        return F.coalesce(F.struct(F.col(hash_col), *tie_cols) <= F.try_element_at("cuts", F.lit(i)), F.lit(False))
+
+    return joined, within
 
 
 def rounded_share(frac: float, size: Column) -> Column:
@@ -107,9 +116,9 @@ def train_test_split(lines: DataFrame, frac: float = 0.75, seed: int = 133) -> D
     Columns: ``doc_id, line_no, split, text``.
     """
     hashed = lines.withColumn("_h", seeded_md5(seed, "doc_id", "line_no"))
-    ranked = global_rank(hashed, "_h", ["doc_id", "line_no"], bounded_groups=True)
-    label = F.when(F.col("rank") <= rounded_share(frac, F.col("group_size")), "train").otherwise("test")
-    return ranked.select("doc_id", "line_no", label.alias("split"), "text")
+    cut, within = with_cuts(hashed, "_h", ["doc_id", "line_no"], lambda size: [rounded_share(frac, size)])
+    label = F.when(within(0), "train").otherwise("test")
+    return cut.select("doc_id", "line_no", label.alias("split"), "text")
 
 
 def growing_training_sets(
@@ -124,11 +133,16 @@ def growing_training_sets(
     Columns: ``split, percent, text``.
     """
     hashed = lines.withColumn("_h", seeded_md5(seed, "doc_id", "line_no"))
-    ranked = global_rank(hashed, "_h", ["doc_id", "line_no"], bounded_groups=True)
-    train = rounded_share(frac, F.col("group_size"))
-    sets = [F.when(F.col("rank") <= F.bround(train * F.lit(p) / F.lit(100.0)), F.lit(p)) for p in sorted(percents)]
-    split = F.when(F.col("rank") <= train, "train").otherwise("test")
-    return ranked.select(split.alias("split"), F.coalesce(*sets).cast("int").alias("percent"), "text")
+    percents = sorted(percents)
+
+    def ranks(size: Column) -> list[Column]:
+        train = rounded_share(frac, size)
+        return [train, *(F.bround(train * F.lit(p) / F.lit(100.0)).cast("long") for p in percents)]
+
+    cut, within = with_cuts(hashed, "_h", ["doc_id", "line_no"], ranks)
+    sets = [F.when(within(i), F.lit(p)) for i, p in enumerate(percents, 1)]
+    split = F.when(within(0), "train").otherwise("test")
+    return cut.select(split.alias("split"), F.coalesce(*sets).cast("int").alias("percent"), "text")
 
 
 def overlapping_draws(lines: DataFrame, train_frac: float = 0.75, test_frac: float = 0.25, seed: int = 133) -> DataFrame:
@@ -138,23 +152,14 @@ def overlapping_draws(lines: DataFrame, train_frac: float = 0.75, test_frac: flo
     ``seed:test:...``). Columns: ``doc_id, line_no, in_train, in_test`` for
     every line chosen by either draw.
     """
-    keys = lines.select("doc_id", "line_no")
-    draws = []
+    drawn = lines.select("doc_id", "line_no")
+    chosen = []
     for tag, frac in (("train", train_frac), ("test", test_frac)):
-        hashed = keys.withColumn("_h", seeded_md5_tagged(seed, tag, "doc_id", "line_no"))
-        ranked = global_rank(hashed, "_h", ["doc_id", "line_no"], bounded_groups=True)
-        draws.append(
-            ranked.where(F.col("rank") <= rounded_share(frac, F.col("group_size")))
-            .select("doc_id", "line_no")
-            .withColumn(f"in_{tag}", F.lit(True))
-        )
-    both = draws[0].join(draws[1], ["doc_id", "line_no"], "full")
-    return both.select(
-        "doc_id",
-        "line_no",
-        F.coalesce("in_train", F.lit(False)).alias("in_train"),
-        F.coalesce("in_test", F.lit(False)).alias("in_test"),
-    )
+        hashed = drawn.withColumn("_h", seeded_md5_tagged(seed, tag, "doc_id", "line_no"))
+        cut, within = with_cuts(hashed, "_h", ["doc_id", "line_no"], lambda size, frac=frac: [rounded_share(frac, size)])
+        chosen.append(f"in_{tag}")
+        drawn = cut.withColumn(chosen[-1], within(0)).select("doc_id", "line_no", *chosen)
+    return drawn.where(F.col("in_train") | F.col("in_test"))
 
 
 def stratified_split(counts: DataFrame, frac: float = 0.75, seed: int = 133) -> DataFrame:
@@ -162,9 +167,10 @@ def stratified_split(counts: DataFrame, frac: float = 0.75, seed: int = 133) ->
 
     Within a group of C rows ordered by the salted hash of ``lang:ngram``,
     then ngram, the first ``round_half_even(frac * C)`` rows are ``train``.
+    The counts are written once, since selecting the cuts reads them too.
     Columns: ``lang, ngram, n, frequency, split``.
     """
-    hashed = counts.withColumn("_h", seeded_md5(seed, "lang", "ngram"))
-    ranked = global_rank(hashed, "_h", ["ngram"], groups=["lang", "n"])
-    label = F.when(F.col("rank") <= rounded_share(frac, F.col("group_size")), "train").otherwise("test")
-    return ranked.select("lang", "ngram", "n", "frequency", label.alias("split"))
+    hashed = materialize(counts, "split-counts").withColumn("_h", seeded_md5(seed, "lang", "ngram"))
+    cut, within = with_cuts(hashed, "_h", ["ngram"], lambda size: [rounded_share(frac, size)], ["lang", "n"])
+    label = F.when(within(0), "train").otherwise("test")
+    return cut.select("lang", "ngram", "n", "frequency", label.alias("split"))

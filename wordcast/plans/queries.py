@@ -252,7 +252,7 @@ def model_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_continuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent continuation of every context: ``context, ngram, next_word, frequency, candidates``."""
-    rows = load_model(spark, tables_dir).where(F.col("n") >= 2)
+    rows = matching.with_context(load_model(spark, tables_dir))
     return matching.best_per_key(rows, key_cols=("context",)).select(
         "context", "ngram", "next_word", "frequency", "candidates"
     )

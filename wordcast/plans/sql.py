@@ -407,7 +407,7 @@ INPUT_LANGUAGE_TAGGING = f"WITH {_LANGUAGE_CTES} SELECT input_id, session_id, lo
 
 # ------------------------------------------------------------- prediction
 
-_WORD_CHAR = r"'[\p{L}\p{N}_]'"
+_WORD_CHAR = r"'[\p{L}\p{Nd}_]'"
 
 
 def _boundary(context: str, ngram: str) -> str:

@@ -27,6 +27,9 @@ CORPUS_FILE_NAME = r"^([a-z]{2})_([A-Z]{2})\.([^./]+)\.txt$"
 # pattern above is applied to the file name afterwards.
 CORPUS_FILE_GLOB = "[a-z][a-z]_[A-Z][A-Z].*.txt"
 
+# Bits that tell re-loaded lines from others: 2**29 take 64 MB.
+RELOADED_BITS = 1 << 29
+
 
 def file_name(path: str = "path") -> F.Column:
     """Last component of a slash-separated path."""
@@ -38,25 +41,51 @@ def is_corpus_path(path: str = "path") -> F.Column:
     return file_name(path).rlike(CORPUS_FILE_NAME)
 
 
+def _reloaded_line_bits(corpus: DataFrame) -> DataFrame:
+    """Which lines were loaded more than once, as bitmaps of hashed keys: ``bucket, bits``.
+
+    Only 64-bit hashes of ``(path, line_no)`` are shuffled to find them. A
+    line's hash picks one of ``RELOADED_BITS`` bits, so the table is at most
+    64 MB whatever the corpus size, and can be broadcast.
+    """
+    hashes = corpus.select(F.xxhash64("path", "line_no").alias("hash"))
+    repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("loads")).where("loads > 1")
+    bit = F.pmod("hash", F.lit(RELOADED_BITS))
+    return repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+
+
 def corpus_from_ingest(ingest: DataFrame) -> DataFrame:
     """Corpus lines from an ingest table: ``path, line_no, text``.
 
     Rows of files outside the corpus pattern are dropped. Lines that were
     loaded more than once carry the same path and line number, so one row
     per ``(path, line_no)`` is kept, with its non-null text if any copy has
-    one. The text is left exactly as stored. The shuffle by
-    ``(path, line_no)`` also spreads the lines evenly over tasks for the
-    work that follows.
+    one. The text is left exactly as stored.
+
+    Copies are rare, so texts are not shuffled to find them: bitmaps built
+    from the keys alone tell which lines may have copies. Those are grouped,
+    and all others pass through as they were read. A line that shares its
+    bit with another one is grouped for nothing, which changes no result;
+    that becomes common only beyond some hundred million re-loaded lines.
+    An input of fewer splits than cores is dealt out to all of them first.
     """
     corpus = ingest.where(is_corpus_path("path")).select("path", "line_no", "text")
-    # A copy can come back with a null text while another copy of the same
-    # line holds the text, so the line keeps its non-null text when there is
-    # one. The string maximum is a sort-based aggregate. Copies are rare, so
-    # a map-side partial aggregate would sort every input split for nothing:
-    # the lines are hash-partitioned by (path, line_no) first, and the
-    # aggregate then runs after that one exchange with a single sort.
-    keyed = corpus.repartition("path", "line_no")
-    return keyed.groupBy("path", "line_no").agg(F.max("text").alias("text"))
+    cores = ingest.sparkSession.sparkContext.defaultParallelism
+    bit = F.pmod(F.xxhash64("path", "line_no"), F.lit(RELOADED_BITS))
+    position = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = corpus.withColumn("bucket", F.bitmap_bucket_number(bit)).join(
+        F.broadcast(_reloaded_line_bits(corpus)), "bucket", "left"
+    )
+    reloaded = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    marked = marked.select("path", "line_no", "text", reloaded.alias("reloaded"))
+    single = marked.where(~F.col("reloaded")).select("path", "line_no", "text")
+    merged = marked.where("reloaded").groupBy("path", "line_no").agg(F.max("text").alias("text"))
+    if ingest.select("line_no").rdd.getNumPartitions() < cores:
+        single = single.repartition(cores, "path", "line_no")
+    return single.unionByName(merged)
 
 
 def read_corpus_files(spark: SparkSession, root: str, glob: str = CORPUS_FILE_GLOB) -> DataFrame:
