@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import english_tokens, multilingual_tokens, ngram_context, ngram_last_word, ngram_order
-from wordcast.operators.ngrams import count_ngrams, document_ngram_occurrences, line_ngram_occurrences
+from wordcast.operators.ngrams import count_ngrams, document_ngram_occurrences, line_distinct_ngrams, line_ngram_occurrences
 from wordcast.storage import materialize
 
+# Hash buckets in which terms are counted before they are counted one by one.
+TERM_BUCKETS = 1 << 20
+
 
 def annotate(counts: DataFrame, ngram: str = "ngram") -> DataFrame:
     """Add ``n``, ``context`` and ``next_word`` derived from the n-gram text."""
@@ -114,6 +117,11 @@ def document_term_counts(tokens: DataFrame, max_n: int = 4, min_chars: int = 3)
     return count_ngrams(grams, by=("doc_id", "lang")).select("doc_id", "ngram", "lang", "n", "frequency")
 
 
+def dense_enough(sparse: float) -> Column:
+    """Whether ``doc_freq`` is above a share of ``1 - sparse`` of ``_docs``, in double precision."""
+    return F.col("doc_freq").cast("double") > F.col("_docs").cast("double") * (F.lit(1.0) - F.lit(float(sparse)))
+
+
 def keep_dense_terms(doc_counts: DataFrame, documents: DataFrame, sparse: float, by: str = "lang") -> DataFrame:
     """Keep ``(by, ngram)`` pairs found in more than ``D * (1 - sparse)`` documents.
 
@@ -124,10 +132,9 @@ def keep_dense_terms(doc_counts: DataFrame, documents: DataFrame, sparse: float,
     """
     n_docs = documents.groupBy(by).agg(F.count(F.lit(1)).alias("_docs"))
     doc_freq = doc_counts.groupBy(by, "ngram", "n").agg(F.count(F.lit(1)).alias("doc_freq"))
-    threshold = F.col("_docs").cast("double") * (F.lit(1.0) - F.lit(float(sparse)))
     return (
         doc_freq.join(F.broadcast(n_docs), by)
-        .where(F.col("doc_freq").cast("double") > threshold)
+        .where(dense_enough(sparse))
         .select(by, "ngram", "n", "doc_freq")
     )
 
@@ -155,13 +162,36 @@ def build_multilingual_model(sampled: DataFrame, sparse: float = 0.99, max_n: in
     ).select("lang", "ngram", "n", "frequency", "context", "next_word")
 
 
+def dense_buckets(terms: DataFrame, documents: DataFrame, sparse: float, by: str = "lang") -> DataFrame:
+    """Hash buckets that can hold a dense term: ``by, bucket``.
+
+    ``terms`` has one row per document and term, ``documents`` one
+    row per document. A bucket counts at least as often as
+    each of its terms, so a dense term always lies in a dense bucket. Of T
+    terms per document, at most ``T / (1 - sparse)`` buckets are dense,
+    whatever the number of documents.
+    """
+    n_docs = documents.groupBy(by).agg(F.count(F.lit(1)).alias("_docs"))
+    buckets = terms.groupBy(by, term_bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("doc_freq"))
+    return buckets.join(F.broadcast(n_docs), by).where(dense_enough(sparse)).select(by, "bucket")
+
+
+def term_bucket() -> Column:
+    """Bucket of an n-gram among ``TERM_BUCKETS``."""
+    return F.pmod(F.xxhash64("ngram"), F.lit(TERM_BUCKETS)).cast("int")
+
+
 def prune_sparse_lines(lines: DataFrame, sparse: float = 0.99, max_n: int = 4, min_chars: int = 3) -> DataFrame:
     """Dense multilingual terms when every corpus line is a document.
 
     ``lines`` holds ``path, line_no, lang, text``. D counts every line of the
-    language, including lines without terms. Columns: ``lang, ngram, n, doc_freq``.
+    language, including lines without terms. Nearly all n-grams are rare, so
+    lines are counted by hash bucket first, and only the terms of dense
+    buckets are shuffled and counted exactly. The tokens are written once for
+    both passes. Columns: ``lang, ngram, n, doc_freq``.
     """
-    from wordcast.operators.ngrams import line_distinct_ngrams
-
-    per_line = line_distinct_ngrams(lines, multilingual_tokens("text"), ("lang",), 1, max_n, min_chars)
-    return keep_dense_terms(per_line, lines.select("lang"), sparse)
+    tokens = materialize(lines.select("lang", multilingual_tokens("text").alias("tokens")), "line-tokens")
+    terms = line_distinct_ngrams(tokens, F.col("tokens"), ("lang",), 1, max_n, min_chars)
+    frequent = F.broadcast(dense_buckets(terms, tokens, sparse))
+    candidates = terms.withColumn("bucket", term_bucket()).join(frequent, ["lang", "bucket"], "left_semi")
+    return keep_dense_terms(candidates, tokens, sparse)

@@ -1,18 +1,18 @@
-"""Learning from the typed-input stream, one model snapshot per micro-batch.
+"""Learning from the typed-input stream, batch by batch.
 
 Every micro-batch is judged against the model as it stood after the previous
-batch; its deltas (reinforced rows and learned prefixes) are applied at once
-and the result is written as a new snapshot. Within a batch every input sees
-the same snapshot, and one input per batch gives strictly serial learning.
-Inputs that an earlier batch answered are repeated deliveries and are left
-out, however late they come.
+batch, and what it teaches is added to the model's changes (see
+:mod:`wordcast.streaming.learned`), so the work follows the size of the batch,
+not that of the model. Within a batch every input sees the same model, and one
+input per batch gives strictly serial learning. Inputs that an earlier batch
+answered are repeated deliveries and are left out, however late they come.
 
-Layout under the state folder (all paths are new for every write, so no
-snapshot that is being read is ever overwritten)::
+Layout under the state folder (all paths are new for every write, so no table
+that is being read is ever overwritten)::
 
-    snapshots/batch=<id>/<attempt>/    the model after batch <id> (saved-model layout)
+    bases/, changes/, answered/        parts of the model and ids of answered inputs
     predictions/batch=<id>/<attempt>/  the batch's answers
-    commits/batch=<id>/<attempt>/      one row: batch_id, snapshot, predictions
+    commits/batch=<id>/<attempt>/      one row: the paths of all these after the batch
 
 A batch counts as done once its commit row is written. A batch replayed after
 a failure finds its commit and does nothing, so a restart neither loses nor
@@ -31,26 +31,20 @@ from wordcast.operators import learn, predict
 from wordcast.operators.audit import distinct_inputs
 from wordcast.sources.models import read_snapshot, save_model
 from wordcast.storage import fresh_path, materialize
+from wordcast.streaming import learned
 from wordcast.streaming.commits import committed_batches
-from wordcast.streaming.predict import PREDICTION_SCHEMA, read_typed_stream
+from wordcast.streaming.predict import PREDICTION_COLUMNS, read_typed_stream
 
 INITIAL_BATCH = -1
 
 
-def _commit(spark: SparkSession, state_dir: str, batch_id: int, snapshot: str, predictions: str | None) -> None:
-    row = spark.createDataFrame(
-        [(int(batch_id), snapshot, predictions)], "batch_id bigint, snapshot string, predictions string"
-    )
+def _commit(spark: SparkSession, state_dir: str, batch_id: int, state: learned.State, predictions: str | None) -> None:
+    row = spark.createDataFrame([(*state, predictions)], f"{learned.STATE_SCHEMA}, predictions string")
     row.coalesce(1).write.mode("errorifexists").parquet(f"{state_dir}/commits/batch={batch_id}/{uuid.uuid4().hex}")
 
 
-def snapshot_path(spark: SparkSession, commit_dir: str) -> str:
-    """The snapshot folder recorded in one commit row (a one-row read)."""
-    return spark.read.parquet(commit_dir).select("snapshot").first()[0]
-
-
-def latest_model(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The model after the last committed batch (before batch ``before`` when given).
+def _state_before(spark: SparkSession, state_dir: str, before: int | None = None) -> learned.State:
+    """The model's parts after the last committed batch (before batch ``before`` when given).
 
     Batch ids run without gaps, so the previous batch is looked up first;
     all commits are listed only when it has none.
@@ -61,11 +55,16 @@ def latest_model(spark: SparkSession, state_dir: str, before: int | None = None)
     ids = [b for b in done if before is None or b < before]
     if not ids:
         raise RuntimeError(f"no committed model under {state_dir}")
-    return read_snapshot(spark, snapshot_path(spark, done[max(ids)]))
+    return learned.State(*spark.read.parquet(done[max(ids)]).select(*learned.State._fields).first())
+
+
+def latest_model(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The model after the last committed batch."""
+    return learned.read_model(spark, _state_before(spark, state_dir))
 
 
 def learn_batch(model: DataFrame, typed: DataFrame, snapshot: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Judge a batch of typed events against ``model``: (predictions, updated model).
+    """Judge one batch of typed events against a whole ``model``: (predictions, updated model).
 
     Repeated deliveries are collapsed by input_id. The updated model is
     written to ``snapshot`` (a fresh path by default) and returned read back,
@@ -82,17 +81,6 @@ def learn_batch(model: DataFrame, typed: DataFrame, snapshot: str | None = None)
     return answers, read_snapshot(model.sparkSession, path)
 
 
-def _answered_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """Ids of all inputs that batches before ``batch_id`` answered.
-
-    Batches run in order, so a failed attempt of an earlier one was repeated
-    with the same inputs, and all its attempts can be read.
-    """
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(-?[0-9]+)/", 1).cast("bigint")
-    answers = spark.read.schema(PREDICTION_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{state_dir}/predictions")
-    return answers.where(batch < batch_id).select("input_id")
-
-
 def start_stream_learn(
     model: DataFrame,
     source: str,
@@ -104,27 +92,22 @@ def start_stream_learn(
     """Start learning from the typed-input stream in ``source``.
 
     ``model`` is the starting model; it is written as batch -1 the first
-    time only, so a restart continues from the last committed snapshot.
+    time only, so a restart continues from the last committed batch.
     """
     spark = model.sparkSession
     if not committed_batches(spark, state_dir, str(INITIAL_BATCH)):
-        start = save_model(model, f"{state_dir}/snapshots/batch={INITIAL_BATCH}/{uuid.uuid4().hex}")
-        none = spark.createDataFrame([], PREDICTION_SCHEMA)
-        none.write.parquet(f"{state_dir}/predictions/batch={INITIAL_BATCH}/{uuid.uuid4().hex}")
-        _commit(spark, state_dir, INITIAL_BATCH, start, None)
+        _commit(spark, state_dir, INITIAL_BATCH, learned.start_state(model, state_dir), None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if committed_batches(session, state_dir, str(batch_id)):
             return
-        previous = latest_model(session, state_dir, before=batch_id)
-        attempt = uuid.uuid4().hex
-        snapshot = f"{state_dir}/snapshots/batch={batch_id}/{attempt}"
-        new = batch.join(_answered_before(session, state_dir, batch_id), "input_id", "left_anti")
-        answers, _ = learn_batch(previous, new, snapshot)
-        predictions = f"{state_dir}/predictions/batch={batch_id}/{attempt}"
-        answers.write.mode("errorifexists").parquet(predictions)
-        _commit(session, state_dir, batch_id, snapshot, predictions)
+        state = _state_before(session, state_dir, before=batch_id)
+        new = learned.unanswered(distinct_inputs(batch).select("input_id", "text"), state, batch_id)
+        judged = learned.judge(predict.normalize_inputs(new), state)
+        predictions = f"{state_dir}/predictions/batch={batch_id}/{uuid.uuid4().hex}"
+        judged.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(predictions)
+        _commit(session, state_dir, batch_id, learned.learn_from(judged, state, state_dir, batch_id), predictions)
 
     events = read_typed_stream(spark, source, max_files_per_trigger)
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
