@@ -106,16 +106,20 @@ class PieceEncoder:
     def __init__(self, table: PieceTable) -> None:
         self.table = table
         self.automaton = ahocorasick.Automaton()
-        self.regular = set()
+        # Boundaries can't be judged by scores alone if a half was merged later than its whole.
+        self.irregular = set()
         for piece in table.ids:
             if len(piece) == 1 or piece in table.halves:
                 self.automaton.add_word(piece, piece)
-            # Boundaries can be judged by scores alone if no half was merged later than its whole.
-            if len(piece) == 1 or all(
-                len(half) == 1 or table.scores[half] > table.scores[piece] for half in table.halves.get(piece, ())
-            ):
-                self.regular.add(piece)
+            if any(len(half) > 1 and table.scores[half] <= table.scores[piece] for half in table.halves.get(piece, ())):
+                self.irregular.add(piece)
         self.automaton.make_automaton()
+        # The next shorter piece that each piece begins with.
+        self.shorter: dict[str, str | None] = {}
+        for piece in self.automaton.values():
+            starts = (piece[:end] for end in range(len(piece) - 1, 0, -1))
+            self.shorter[piece] = next((start for start in starts if start in self.automaton), None)
+        self.characters = {piece for piece in table.ids if len(piece) == 1}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
         inner = {a for piece in table.ids for a, b in zip(piece, piece[1:]) if b == MARK and a != MARK}
@@ -136,45 +140,59 @@ class PieceEncoder:
             else:
                 right_until, right = scores[right], halves[right][0]
 
+    def _fits(self, left: str, right: str) -> bool:
+        """Remembered answers of ``_fit``."""
+        fit = self.fits.get((left, right))
+        if fit is None:
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
+            fit = self.fits[left, right] = self._fit(left, right)
+        return fit
+
     def _backtrack(self, word: str) -> list[str]:
-        """Pieces of a text made of known characters."""
-        matches: list[list[str]] = [[] for _ in word]
-        for end, piece in self.automaton.iter(word):
-            if piece not in self.regular:
-                return merged(word, self.table.scores)[0]
-            matches[end - len(piece) + 1].append(piece)
+        """Pieces of a text made of known characters.
+
+        Takes the longest match at each place as long as neighbours fit. Where
+        they don't, shorter matches are tried, then shorter ones of the piece
+        before; ``failed`` holds a bit for each place from which none is left.
+        """
         pieces: list[str] = []
-        tried: list[int] = []
-        failed, at, rank = 0, 0, len(matches[0]) - 1
-        fits = self.fits
-        while at < len(word):
-            while rank >= 0:
-                piece = matches[at][rank]
-                end = at + len(piece)
-                if not failed >> end & 1:
-                    if not pieces:
-                        break
-                    pair = (pieces[-1], piece)
-                    fit = fits.get(pair)
-                    if fit is None:
-                        fit = fits[pair] = self._fit(*pair)
-                    if fit:
+        failed, at = 0, 0
+        known, shorter, irregular = self.fits, self.shorter, self.irregular
+        while True:
+            last = pieces[-1] if pieces else None
+            for _, piece in self.automaton.iter_long(word, at):
+                if piece in irregular:
+                    return merged(word, self.table.scores)[0]
+                if last is not None:
+                    fit = known.get((last, piece))
+                    if not (self._fits(last, piece) if fit is None else fit):
                         break
-                rank -= 1
-            if rank >= 0:
+                if failed and failed >> at + len(piece) & 1:
+                    break
                 pieces.append(piece)
-                tried.append(rank)
-                at = end
-                rank = len(matches[at]) - 1 if at < len(word) else 0
+                at += len(piece)
+                last = piece
             else:
-                failed |= 1 << at
-                at -= len(pieces.pop())
-                rank = tried.pop() - 1
-        return pieces
+                return pieces
+            while True:
+                piece = shorter[piece]
+                if piece is None:
+                    failed |= 1 << at
+                    piece = pieces.pop()
+                    at -= len(piece)
+                elif piece in irregular:
+                    return merged(word, self.table.scores)[0]
+                elif not failed >> at + len(piece) & 1 and (not pieces or self._fits(pieces[-1], piece)):
+                    break
+            pieces.append(piece)
+            at += len(piece)
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of a text; characters outside the vocabulary become their bytes."""
         ids, found, start = self.table.ids, [], 0
+        if self.characters.issuperset(word):
+            return tuple([ids[piece] for piece in self._backtrack(word)])
         for i, char in enumerate(word):
             if char not in ids:
                 if i > start:
@@ -192,7 +210,6 @@ class PieceEncoder:
             if len(word) <= LONGEST_REMEMBERED:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
-                    self.fits.clear()
                 self.known[word] = found
         return found
 
