@@ -12,7 +12,7 @@ import sentencepiece
 
 from wordcast.llm.benchmark_leaks import find_leaks
 from wordcast.llm.chats import DEFAULT_TEMPLATE, FILTERS, format_conversations, read_conversations
-from wordcast.llm.page_text import extract_main_text, main_text
+from wordcast.llm.page_text import extract_main_text, main_text, page_blocks
 from wordcast.llm.personal_data import find_personal_data, redact_personal_data
 from wordcast.llm.pieces import PieceEncoder, decode_pieces, default_model_path, encode_pieces, load_pieces
 from wordcast.llm.quality import keep_good_text, score_quality
@@ -39,6 +39,30 @@ def test_short_paragraphs_in_blocks_of_their_own():
     assert main_text(page) == "\n".join(text.strip() for text in paragraphs)
 
 
+ARTICLE = "<article><h1>Big news</h1><p>" + "Some words, and more. " * 9 + '</p><p class="market-share">Short one.</p></article>'
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="has-sidebar">{}</div>', '<div class="page no-header">{}</div>', '<form class="sidebar">{}</form>',
+        "<svg-icon></svg-icon>{}", "<svg/>{}<svg><text>Logo</text></svg>", "<nav>Home, or away</nav>{}<footer>All rights, and more.</footer>",
+        '{}<div class="comments"><p>Nice post, thank you all for it.</p></div>', "<div>" * 3000 + "{}",
+    ],
+)
+def test_article_stays_whole_whatever_is_around_it(around):
+    text = "Big news\n" + " ".join(["Some words, and more."] * 9) + "\nShort one."
+    assert main_text(f"<body>{around.format(ARTICLE)}</body>") == text
+
+
+def test_ratios_choose_the_text():
+    page = f"<body><div><ul><li>Home</li><li>About</li></ul></div>{ARTICLE}<div><ul><li>Imprint</li></ul></div></body>"
+    blocks, _ = page_blocks(page)
+    assert [block.text for block in blocks][:2] == ["Home", "About"]
+    # Plain sections without telling names: only their ratios tell them from the article.
+    assert main_text(page).startswith("Big news\n") and main_text(page).endswith("Short one.")
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, None), (None, "u", ""), (1, "u", "<nav>x</nav>"), (2, "u", "<p>a</p>")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
