@@ -9,7 +9,7 @@ estimated from the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,28 +124,35 @@ def _descend(good: np.ndarray, mixed: np.ndarray, prior: float, size: int) -> tu
     return weights[:-1], float(weights[-1])
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good text in a mixture, from scores of good and of mixed text.
+def estimate_prior(good: np.ndarray, shares: Callable[[list[float]], list[float]]) -> float:
+    """Share of good text in a mixture, from scores of good text.
 
-    No region of scores can hold a smaller share of the mixture than the prior
-    times its share of good text, so the least ratio over the upper regions
-    that hold at least half of the good ones bounds the prior from above. Two
-    standard errors are taken off, since a prior that is too high hides bad text.
+    ``shares`` tells which share of the mixture scores at least as high as each
+    of some levels. No region of scores can hold a smaller share of the
+    mixture than the prior times its share of good text, so the least ratio
+    over the upper regions that hold at least half of the good ones bounds the
+    prior from above. Two standard errors are taken off, since a prior that is
+    too high hides bad text.
     """
     levels = np.quantile(good, np.linspace(0.02, 0.5, 17))
-    ratios = [(mixed >= level).mean() / (good >= level).mean() for level in levels]
+    ratios = [share / (good >= level).mean() for level, share in zip(levels, shares(levels.tolist()))]
     return float(np.clip(min(ratios) * (1 - 2 / np.sqrt(len(good))), 0.05, 0.99))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
-    """Fit a model to measures of good texts and of unlabelled ones."""
-    edges = np.quantile(np.concatenate([good, mixed]), np.linspace(0, 1, STEPS + 1)[1:-1], axis=0).T
+def fit(
+    good: np.ndarray, mixed: np.ndarray, edges: np.ndarray, shares: Callable[[QualityModel, list[float]], list[float]]
+) -> QualityModel:
+    """Fit a model to measures of good texts and of unlabelled ones.
+
+    ``edges`` are the scales of the measures; ``shares`` tells which share of
+    all text a model scores at least as high as some levels.
+    """
     good_steps, mixed_steps = _steps(edges, good), _steps(edges, mixed)
     size = edges.shape[0] * (edges.shape[1] + 1)
-    # First tell good from mixed text on one half; scores of the other half then give the prior.
-    weights, bias = _descend(good_steps[::2], mixed_steps[::2], 0.5, size)
-    scores = [_likelihood(steps[1::2] if len(steps) > 1 else steps, weights, bias) for steps in (good_steps, mixed_steps)]
-    prior = estimate_prior(*scores)
+    # First tell good from mixed text on one half; scores of the other half and of all text then give the prior.
+    first = QualityModel(edges, *_descend(good_steps[::2], mixed_steps[::2], 0.5, size), 0.5)
+    scores = _likelihood(good_steps[1::2] if len(good) > 1 else good_steps, first.weights, first.bias)
+    prior = estimate_prior(scores, lambda levels: shares(first, levels))
     weights, bias = _descend(good_steps, mixed_steps, prior, size)
     return QualityModel(edges, weights, bias, prior)
 
@@ -171,12 +178,31 @@ def _sample(rows: DataFrame) -> np.ndarray:
     return np.array([row.measures for row in rows.select("measures").collect()]).reshape(-1, len(MEASURES))
 
 
+def _scales(measured: DataFrame) -> np.ndarray:
+    """Quantiles of each measure over all documents."""
+    places = np.linspace(0, 1, STEPS + 1)[1:-1].tolist()
+    columns = [F.percentile_approx(F.col("measures")[i], places, 10_000) for i in range(len(MEASURES))]
+    return np.array(list(measured.agg(*columns).first()))
+
+
+def _shares_of(measured: DataFrame):
+    """Shares of all documents that a model scores at least as high as some levels."""
+
+    def shares(model: QualityModel, levels: list[float]) -> list[float]:
+        scored = measured.mapInArrow(_score(measured.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")
+        return list(scored.agg(*(F.avg((F.col("score") >= level).cast("double")) for level in levels)).first())
+
+    return shares
+
+
 def _fit_on(measured: DataFrame, labels: DataFrame, label_col: str, most: int) -> QualityModel:
     trusted = training_labels(labels.where(F.col(label_col) == 1), label_col, most)
     good = _sample(measured.join(F.broadcast(trusted), "doc_id"))
     mixed = _sample(measured.where(~held_out()).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most))
     none = np.zeros(0)
-    return fit(good, mixed) if len(good) and len(mixed) else QualityModel(none, none, 0.0, 0.5)
+    if not len(good) or not len(mixed):
+        return QualityModel(none, none, 0.0, 0.5)
+    return fit(good, mixed, _scales(measured), _shares_of(measured))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -190,9 +216,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and a column that
     is 1 for good text. Its other rows serve as unlabelled text like all the
-    rest. The model is fitted on at most ``most`` good and ``most`` unlabelled
-    documents, drawn by hash outside the held-out fifth; every document is
-    measured and scored. A null, empty or blank text has measures of zero.
+    rest. Weights are fitted on at most ``most`` good and ``most`` unlabelled
+    documents, drawn by hash outside the held-out fifth; the scales of the
+    measures and the share of good text come from all documents, and every
+    document is scored. A null, empty or blank text has measures of zero.
     Without good examples every score is 0.5. Other columns are ignored.
     """
     measured = _measured(docs)
