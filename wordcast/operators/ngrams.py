@@ -81,6 +81,38 @@ def doc_term_counts(grams: DataFrame, doc_keys: Sequence[str] = ("doc_id", "line
     return grams.groupBy(*doc_keys, "ngram", "n").agg(F.count(F.lit(1)).alias("frequency"))
 
 
+def line_term_counts(
+    lines: DataFrame, keys: Sequence[str] = ("doc_id", "line_no"), min_n: int = 1, max_n: int = 4, min_chars: int = 3
+) -> DataFrame:
+    """:func:`doc_term_counts` when each row of ``*keys, tokens`` is a document of its own.
+
+    Equal n-grams of a line stand side by side once they are sorted, so they
+    are counted within the line and nothing is shuffled. Each step passes
+    through a one-element explode, so Spark computes its array once and not
+    again for every element that the next step reads.
+    """
+
+    def once(array: Column, name: str) -> Column:
+        return F.explode(F.array(array)).alias(name)
+
+    grams = F.filter(
+        F.transform(ngram_structs(F.col("tokens"), min_n, max_n), lambda s: s["ngram"]), lambda g: F.length(g) >= min_chars
+    )
+    in_order = lines.select(*keys, once(F.array_sort(grams), "grams")).where(F.size("grams") > 0)
+    places = F.sequence(F.lit(0), F.size("grams") - 1)
+    first = F.filter(places, lambda i: (i == 0) | (F.get("grams", i) != F.get("grams", i - 1)))
+    runs = in_order.select(*keys, "grams", once(first, "firsts"))
+    counted = F.transform(
+        "firsts",
+        lambda i, nth: F.struct(
+            F.get("grams", i).alias("ngram"), (F.coalesce(F.get("firsts", nth + 1), F.size("grams")) - i).cast("bigint").alias("frequency")
+        ),
+    )
+    return runs.select(*keys, F.inline(counted)).select(
+        *keys, "ngram", F.size(F.split("ngram", " ")).cast("int").alias("n"), "frequency"
+    )
+
+
 def line_ngram_occurrences(
     lines: DataFrame,
     tokens: Column,

@@ -177,14 +177,27 @@ def candidate_matches(model: DataFrame, normalized: DataFrame, rule: str = BOUND
     return live.join(dealt, ["key", "slice"]).select("input_id", "ngram", "frequency", "next_word")
 
 
-def suggest_top_k(model: DataFrame, predictions: DataFrame, k: int = 5, rule: str = BOUNDARY) -> DataFrame:
+def suggestion_index(model: DataFrame, k: int = 5, rule: str = BOUNDARY) -> DataFrame:
+    """The ``k`` best continuations per match key, written to the shared folder.
+
+    Rows of rank 1 are the :func:`continuation_index`, so predictions and
+    suggestions read one stored table and the model is expanded into keys once.
+    Columns: ``match_key, ngram, n, frequency, next_word, prop, rank``.
+    """
+    return materialize(top_k_per_key(match_keys(model, rule, carry=("frequency", "next_word", "prop")), k), "suggestion-index")
+
+
+def suggest_top_k(
+    model: DataFrame, predictions: DataFrame, k: int = 5, rule: str = BOUNDARY, index: DataFrame | None = None
+) -> DataFrame:
     """Up to ``k`` ranked continuations of each hit's matched context (ties cut).
 
+    ``index`` is a :func:`suggestion_index` of the model, built here if absent.
     Columns: ``input_id, rank, ngram, next_word, frequency, prop``.
     """
-    top = top_k_per_key(match_keys(model, rule, carry=("frequency", "next_word", "prop")), k)
+    top = index if index is not None else suggestion_index(model, k, rule)
     hits = predictions.where(F.col("status").isin(DIRECT, BACKOFF)).select("input_id", "matched_context")
-    joined = hits.join(top, hits["matched_context"] == top["match_key"])
+    joined = hits.join(top.where(F.col("rank") <= k), hits["matched_context"] == top["match_key"])
     return joined.select(
         "input_id", F.col("rank").cast("int"), "ngram", "next_word", "frequency", "prop"
     )

@@ -128,13 +128,14 @@ def original_protocol_accuracy(spark: SparkSession, tables_dir: str, rounds: int
 # ------------------------------------------------------------- input jobs
 
 
-def judge_inputs(model: DataFrame, typed: DataFrame) -> DataFrame:
+def judge_inputs(model: DataFrame, typed: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Back-off predictions for one row per input_id, all normalized columns kept.
 
-    The continuation index is written once and read back, because both the
-    predictions and the later learning steps read it.
+    Unless it is given, the continuation index is written once and read back,
+    because both the predictions and the later learning steps read it.
     """
-    index = materialize(predict.continuation_index(model), "continuation-index")
+    if index is None:
+        index = materialize(predict.continuation_index(model), "continuation-index")
     normalized = predict.normalize_inputs(audit.distinct_inputs(typed).select("input_id", "text"))
     return predict.predict_normalized(normalized, index, predict.model_max_order(model) - 1)
 
@@ -146,8 +147,10 @@ def batch_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the predictions.
     """
     model = materialize(tables.model(spark, tables_dir), "loaded-model")
-    predictions = _written(judge_inputs(model, tables.typed(spark, tables_dir)).select(*PREDICTION_COLUMNS), "predictions")
-    _written(predict.suggest_top_k(model, predictions, SUGGESTIONS), "suggestions")
+    index = predict.suggestion_index(model, SUGGESTIONS)
+    judged = judge_inputs(model, tables.typed(spark, tables_dir), index.where(F.col("rank") == 1))
+    predictions = _written(judged.select(*PREDICTION_COLUMNS), "predictions")
+    _written(predict.suggest_top_k(model, predictions, SUGGESTIONS, index=index), "suggestions")
     return predictions
 
 

@@ -114,9 +114,7 @@ def filter_term_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each English n-gram within each line: ``doc_id, line_no, ngram, n, frequency``."""
-    return ngrams.doc_term_counts(filter_term_length(spark, tables_dir)).select(
-        "doc_id", "line_no", "ngram", "n", "frequency"
-    )
+    return ngrams.line_term_counts(clean_english(spark, tables_dir))
 
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +336,11 @@ def complete_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggest_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to five ranked continuations per input from the level that matched."""
     model = load_model(spark, tables_dir)
-    return predict.suggest_top_k(model, _judged(spark, tables_dir, model), SUGGESTIONS)
+    index = predict.suggestion_index(model, SUGGESTIONS)
+    judged = predict.predict_normalized(
+        _normalized(spark, tables_dir), index.where(F.col("rank") == 1), predict.model_max_order(model) - 1
+    )
+    return predict.suggest_top_k(model, judged, SUGGESTIONS, index=index)
 
 
 def unmatched_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
