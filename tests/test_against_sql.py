@@ -40,6 +40,10 @@ ODD = [
     "live_prediction_accuracy",
     "retraining_job",
     "ngram_coverage",
+    "deployment_model_job",
+    "word_completion_job",
+    "phrase_learning_job",
+    "session_language_job",
 ]
 
 

@@ -74,6 +74,20 @@ def match_keys(model: DataFrame, rule: str = BOUNDARY, carry: Sequence[str] = ("
     ).select(F.concat("_lead", "_cut").alias("match_key"), "ngram", "n", *carry)
 
 
+def completion_keys(model: DataFrame) -> DataFrame:
+    """One row per n-gram and beginning of its last word: ``match_key, ngram, next_word, frequency``.
+
+    A phrase whose last word is still being typed equals the key of every
+    n-gram of as many words that it can become.
+    """
+    word = F.col("next_word")
+    lead = F.when(F.col("n") > 1, F.concat("context", F.lit(" "))).otherwise(F.lit(""))
+    beginnings = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, F.lit(1), i))
+    return model.where(F.length(word) > 0).select("ngram", "next_word", "frequency", lead.alias("lead"), F.explode(beginnings).alias("typed")).select(
+        F.concat("lead", "typed").alias("match_key"), "ngram", "next_word", "frequency"
+    )
+
+
 def best_per_key(keys: DataFrame, key_cols: Sequence[str] = ("match_key",), tie_cols: Sequence[str] = ()) -> DataFrame:
     """The highest-frequency candidate per key; ties go to the smallest ngram (then ``tie_cols``).
 
@@ -125,3 +139,22 @@ def changed_predictions(old: DataFrame, new: DataFrame) -> DataFrame:
         for model, name in ((old, "old_word"), (new, "new_word"))
     ]
     return words[0].join(words[1], "context", "full").where(~F.col("old_word").eqNullSafe(F.col("new_word")))
+
+
+def contexts_to_deploy(model: DataFrame) -> DataFrame:
+    """The contexts that an app needs to answer like the whole model: ``context, words, next_word``.
+
+    An app answers from the longest stored context that a phrase ends with. A
+    context of several words is left out if the model gives the same word
+    without its first one, since backing off then finds it.
+    """
+    answers = best_per_key(with_context(model), key_cols=("context",)).select(
+        "context", F.size(F.split("context", " ")).cast("int").alias("words"), "next_word"
+    )
+    shorter = answers.select(F.col("context").alias("rest"), F.col("next_word").alias("found"))
+    rest = F.when(F.col("words") > 1, F.regexp_replace("context", "^[^ ]* ", ""))
+    return (
+        answers.withColumn("rest", rest).join(shorter, "rest", "left")
+        .where(~F.col("next_word").eqNullSafe(F.col("found")))
+        .select("context", "words", "next_word")
+    )

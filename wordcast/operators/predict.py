@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.functions.text import is_blank, space_words, squish
-from wordcast.operators.matching import BOUNDARY, PREFIX, best_per_key, match_keys, top_k_per_key
+from wordcast.functions.text import WHITESPACE, is_blank, space_words, squish
+from wordcast.operators.matching import BOUNDARY, PREFIX, best_per_key, completion_keys, match_keys, top_k_per_key
 from wordcast.storage import materialize
 
 DIRECT = "direct"
@@ -163,6 +163,26 @@ def complete_phrase(predictions: DataFrame) -> DataFrame:
     return predictions.select("input_id", "status", display.alias("display"))
 
 
+def complete_words(model: DataFrame, normalized: DataFrame) -> DataFrame:
+    """Complete the word being typed in each input, using the words before it.
+
+    The longest run of last words that some n-gram of as many words begins with
+    decides; of those n-grams the most frequent one gives the word. An input
+    that is empty or ends in whitespace has no word being typed.
+    Columns: ``input_id, typed, word, context_words``.
+    """
+    at_word = ~F.col("is_empty") & ~F.col("text").rlike(f"{WHITESPACE}\\z")
+    inputs = normalized.select("input_id", F.when(at_word, F.col("key")).alias("key"), "words")
+    keys = inputs.where(F.col("key").isNotNull()).select("key", "words").distinct()
+    hits = longest_hits(keys, best_per_key(completion_keys(model)), model_max_order(model))
+    # Inputs without a word join by keys of their own, which match nothing, so they stay spread.
+    own_key = F.coalesce("key", F.concat(F.lit(" "), F.col("input_id").cast("string")))
+    joined = inputs.withColumn("own_key", own_key).join(hits.withColumnRenamed("key", "own_key"), "own_key", "left")
+    return joined.select(
+        "input_id", F.substring_index("key", " ", -1).alias("typed"), F.col("next_word").alias("word"), (F.col("len") - 1).alias("context_words")
+    )
+
+
 def candidate_matches(model: DataFrame, normalized: DataFrame, rule: str = BOUNDARY) -> DataFrame:
     """Every next-order model row that each non-empty input starts: ``input_id, ngram, frequency, next_word``.
 

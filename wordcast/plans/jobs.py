@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.functions.text import ngram_last_word
-from wordcast.operators import audit, evaluate, learn, model as models, predict, reports, sampling
-from wordcast.operators.matching import changed_predictions
+from wordcast.functions.text import locale_language, ngram_last_word
+from wordcast.operators import audit, evaluate, learn, model as models, phrases, predict, reports, sampling
+from wordcast.operators.matching import changed_predictions, contexts_to_deploy
 from wordcast.plans import tables
 from wordcast.plans.queries import MODEL_COLUMNS, MULTILINGUAL_SAMPLE, PREDICTION_COLUMNS, SEED, SPARSE, SUGGESTIONS, TOP_K, TRAIN_FRAC
 from wordcast.sources import corpus as corpus_source
@@ -205,3 +205,52 @@ def session_end_model_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the saved model, write it as a new snapshot and read that snapshot back."""
     return save_and_reload(tables.model(spark, tables_dir))
+
+
+def deployment_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the English model and keep only the contexts an app needs to give the same predictions.
+
+    Writes the full model and the kept contexts; returns the latter.
+    """
+    model = _written(models.build_english_model(tables.english_lines(spark, tables_dir)), "full-model")
+    return _written(contexts_to_deploy(model), "deployed-contexts")
+
+
+def word_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete the word being typed in every text-box value; writes and returns the completions."""
+    model = materialize(tables.model(spark, tables_dir), "loaded-model")
+    inputs = predict.normalize_inputs(tables.inputs(spark, tables_dir).select("input_id", "text"))
+    return _written(predict.complete_words(model, inputs), "word-completions")
+
+
+def _typed_in_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["input_id", "session_id", "seq", "text"]
+    return phrases.finished_phrases(predict.normalize_inputs(tables.inputs(spark, tables_dir).select(*columns)))
+
+
+def phrase_learning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teach the saved model the English phrases that users finished typing.
+
+    Phrases are counted like corpus lines, so half-typed words teach nothing.
+    Returns the new snapshot read back; the loaded model is only read.
+    """
+    languages = audit.input_language_tagging(tables.typed(spark, tables_dir), tables.sessions(spark, tables_dir))
+    english = languages.where("lang = 'en'").select("input_id")
+    counts = models.english_ngram_counts(_typed_in_sessions(spark, tables_dir).join(english, "input_id", "left_semi"))
+    return save_and_reload(learn.update_model(tables.model(spark, tables_dir), counts.withColumnRenamed("frequency", "delta")))
+
+
+def session_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell from the typed words which corpus language each session was written in.
+
+    Returns ``session_id, locale_lang, text_lang, words`` for every session
+    with inputs, so missing and wrong locales can be found.
+    """
+    lines = tables.corpus_line_table(spark, tables_dir)
+    found = phrases.language_of_sessions(lines, _typed_in_sessions(spark, tables_dir))
+    locales = tables.sessions(spark, tables_dir).select("session_id", locale_language("locale").alias("locale_lang"))
+    known = tables.typed(spark, tables_dir).select("session_id").distinct()
+    joined = known.join(locales, "session_id", "left").join(found, "session_id", "left")
+    return _written(
+        joined.select("session_id", "locale_lang", "text_lang", F.coalesce("words", F.lit(0)).alias("words")), "session-languages"
+    )

@@ -43,7 +43,7 @@ def _multilingual_tokens(text: str) -> str:
     t = rf"regexp_replace({t}, '[!-/:-@\[-`{{-~]', '', 'g')"
     t = f"regexp_replace({t}, '[0-9]+', '', 'g')"
     t = f"regexp_replace({t}, '{_WS}+', ' ', 'g')"
-    t = rf"regexp_replace({t}, '[^\p{{L}}\p{{N}}_]', ' ', 'g')"
+    t = rf"regexp_replace({t}, '[^\p{{L}}\p{{Nd}}_]', ' ', 'g')"
     t = f"regexp_replace({t}, 'http[^ ]*', '', 'g')"
     t = rf"regexp_replace({t}, '[^\p{{L}} ]+', '', 'g')"
     return f"regexp_extract_all({t}, '[^ ]+')"
@@ -350,7 +350,7 @@ SELECT context, ngram, next_word, frequency, candidates FROM (
     SELECT context, ngram, next_word, frequency,
            row_number() OVER (PARTITION BY context ORDER BY frequency DESC, ngram) AS rn,
            count(*) OVER (PARTITION BY context)::BIGINT AS candidates
-    FROM model WHERE n >= 2
+    FROM model WHERE n >= 2 AND context <> ''
 ) WHERE rn = 1"""
 
 EMPTY_INPUT_SUGGESTIONS = f"""
@@ -620,9 +620,7 @@ FROM scored)"""
     for percent in (10, 25, 50, 100)
 )
 
-LIVE_PREDICTION_ACCURACY = f"""
-WITH {_PREDICTION_CTES},
-steps AS (
+_PHRASE_CTES = """steps AS (
     SELECT *, lag(key) OVER (PARTITION BY session_id ORDER BY seq, input_id) AS before FROM normalized
 ),
 phrases AS (
@@ -633,7 +631,16 @@ phrases AS (
 finished AS (
     SELECT *, first_value(key) OVER (PARTITION BY session_id, phrase ORDER BY seq DESC, input_id DESC) AS final
     FROM phrases
-),
+)"""
+
+_TYPED_CTES = f"""{_PHRASE_CTES},
+typed_phrases AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id, phrase ORDER BY seq DESC, input_id DESC) AS back FROM phrases)
+    WHERE back = 1 AND NOT is_empty
+)"""
+
+LIVE_PREDICTION_ACCURACY = f"""
+WITH {_PREDICTION_CTES}, {_PHRASE_CTES},
 typed_next AS (
     SELECT p.status, lower(p.next_word) = string_split(substr(f.final, length(f.key) + 2), ' ')[1] AS hit
     FROM finished f JOIN predictions p ON p.input_id = f.input_id
@@ -674,7 +681,7 @@ SELECT lang, n, ngram, frequency, rk::INTEGER AS rank FROM (
 def _best_words(model: str) -> str:
     return f"""
     SELECT context, next_word FROM (
-        SELECT *, row_number() OVER (PARTITION BY context ORDER BY frequency DESC, ngram) AS rn FROM {model} WHERE n >= 2)
+        SELECT *, row_number() OVER (PARTITION BY context ORDER BY frequency DESC, ngram) AS rn FROM {model} WHERE n >= 2 AND context <> '')
     WHERE rn = 1"""
 
 
@@ -721,6 +728,61 @@ FROM running, (VALUES (50), (90)) p(percent)
 WHERE 100 * covered >= percent * total GROUP BY lang, n, percent"""
 
 
+DEPLOYMENT_MODEL_JOB = f"""
+WITH {_ENGLISH_MODEL_CTES},
+answers AS ({_best_words('english_model')})
+SELECT a.context, len(string_split(a.context, ' '))::INTEGER AS words, a.next_word
+FROM answers a LEFT JOIN answers b ON strpos(a.context, ' ') > 0 AND b.context = substr(a.context, strpos(a.context, ' ') + 1)
+WHERE b.next_word IS DISTINCT FROM a.next_word"""
+
+WORD_COMPLETION_JOB = rf"""
+WITH {MODEL_CTES}, {INPUT_CTES},
+typing AS (SELECT input_id FROM normalized WHERE NOT is_empty AND NOT regexp_matches(text, '{_WS}$')),
+candidates AS (
+    SELECT s.input_id, s.len, {_LAST_WORD.format('m.ngram')} AS word,
+           row_number() OVER (PARTITION BY s.input_id ORDER BY s.len DESC, m.frequency DESC, m.ngram) AS rn
+    FROM suffixes s JOIN typing USING (input_id)
+    JOIN model m ON m.n = s.len AND left(m.ngram, 1) = left(s.suffix, 1) AND starts_with(m.ngram, s.suffix)
+)
+SELECT i.input_id, CASE WHEN t.input_id IS NOT NULL THEN {_LAST_WORD.format('i.key')} END AS typed, c.word,
+       (c.len - 1)::INTEGER AS context_words
+FROM normalized i LEFT JOIN typing t USING (input_id) LEFT JOIN candidates c ON c.input_id = i.input_id AND c.rn = 1"""
+
+PHRASE_LEARNING_JOB = f"""
+WITH {MODEL_CTES}, {_LANGUAGE_CTES}, {_TYPED_CTES},
+phrase_tokens AS (
+    SELECT p.input_id, {_english_tokens('p.text')} AS tokens
+    FROM typed_phrases p JOIN input_languages l ON l.input_id = p.input_id WHERE l.lang = 'en'
+),
+summed AS (
+    SELECT ngram, sum(frequency)::BIGINT AS frequency FROM (
+        SELECT ngram, frequency FROM model
+        UNION ALL SELECT ngram, 1 FROM ({_grams('phrase_tokens', 'input_id')})
+    ) GROUP BY ngram
+),
+ordered AS (SELECT *, {_ORDER.format('ngram')} AS n FROM summed)
+SELECT ngram, n, frequency, (frequency::DOUBLE / sum(frequency) OVER (PARTITION BY n))::DOUBLE AS prop,
+       {_CONTEXT.format('ngram')} AS context, {_LAST_WORD.format('ngram')} AS next_word
+FROM ordered"""
+
+SESSION_LANGUAGE_JOB = f"""
+WITH {CORPUS_CTES}, {INPUT_CTES}, {_TYPED_CTES},
+corpus_words AS (SELECT lang, unnest({_multilingual_tokens('text')}) AS word FROM lines),
+counts AS (SELECT word, lang, count(*) AS c FROM corpus_words GROUP BY word, lang),
+totals AS (SELECT lang, sum(c) AS total, (SELECT count(DISTINCT word) FROM counts) AS v FROM counts GROUP BY lang),
+typed_words AS (SELECT session_id, unnest({_multilingual_tokens('text')}) AS word FROM typed_phrases),
+known AS (SELECT * FROM typed_words WHERE word IN (SELECT word FROM counts)),
+scores AS (
+    SELECT k.session_id, t.lang, count(*) AS words, sum(ln((coalesce(c.c, 0) + 1) / (t.total + t.v))) AS score
+    FROM known k CROSS JOIN totals t LEFT JOIN counts c ON c.word = k.word AND c.lang = t.lang GROUP BY k.session_id, t.lang
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY round(score, 9) DESC, lang) AS rn FROM scores)
+SELECT s.session_id, CASE WHEN regexp_matches(left(p.locale, 2), '^[A-Za-z]{{2}}$') THEN lower(left(p.locale, 2)) END AS locale_lang,
+       b.lang AS text_lang, coalesce(b.words, 0)::BIGINT AS words
+FROM (SELECT DISTINCT session_id FROM typed_inputs) s LEFT JOIN typing_sessions p ON p.session_id = s.session_id
+LEFT JOIN best b ON b.session_id = s.session_id AND b.rn = 1"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to DuckDB SQL over the tables registered as views."""
     return {
@@ -791,6 +853,10 @@ def all_queries() -> dict[str, str]:
         "multilingual_prediction_job": MULTILINGUAL_PREDICTION_JOB,
         "live_prediction_accuracy": LIVE_PREDICTION_ACCURACY,
         "retraining_job": RETRAINING_JOB,
+        "deployment_model_job": DEPLOYMENT_MODEL_JOB,
+        "word_completion_job": WORD_COMPLETION_JOB,
+        "phrase_learning_job": PHRASE_LEARNING_JOB,
+        "session_language_job": SESSION_LANGUAGE_JOB,
         "training_size_accuracy": TRAINING_SIZE_ACCURACY,
         "ngram_coverage": NGRAM_COVERAGE,
         "stream_predict": PREDICT_BACKOFF,
