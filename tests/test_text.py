@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import english_tokens, multilingual_tokens, squish
+from wordcast.operators.matching import with_context
+from wordcast.sources.models import load_model
 
 # Made-up texts for the cleaning tests.
 CASES = [
@@ -61,3 +63,13 @@ def test_custom_cleaning_steps(spark):
     df = spark.createDataFrame([("R2D2 Says  Hi",), (None,)], "text string")
     got = [r[0] for r in df.select(tokens("text", (lower_case, drop_digits, collapse_whitespace), "[^ ]+")).collect()]
     assert got == [["rd", "says", "hi"], []]
+
+
+def test_only_decimal_digits_are_word_characters(spark):
+    row = spark.range(1).select(multilingual_tokens(F.lit("a½b cⅧd e٣f x_y")).alias("t")).first()
+    assert row.t == ["a", "b", "c", "d", "ef", "xy"]
+
+
+def test_a_leading_space_is_no_context(spark):
+    model = spark.createDataFrame([(" was", 3), ("she was", 1)], "word string, frequency bigint")
+    assert [r.context for r in with_context(load_model(model)).collect()] == ["she"]
