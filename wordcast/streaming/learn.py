@@ -3,9 +3,10 @@
 Every micro-batch is judged against the model as it stood after the previous
 batch, and what it teaches is added to the model's changes (see
 :mod:`wordcast.streaming.learned`), so the work follows the size of the batch,
-not that of the model. Within a batch every input sees the same model, and one
-input per batch gives strictly serial learning. Inputs that an earlier batch
-answered are repeated deliveries and are left out, however late they come.
+not that of the model. Within a batch every input sees the same model, or, with
+``in_turn``, the model as all earlier inputs left it (see
+:mod:`wordcast.streaming.in_turn`). Inputs that an earlier batch answered are
+repeated deliveries and are left out, however late they come.
 
 Layout under the state folder (all paths are new for every write, so no table
 that is being read is ever overwritten)::
@@ -16,7 +17,9 @@ that is being read is ever overwritten)::
 
 A batch counts as done once its commit row is written. A batch replayed after
 a failure finds its commit and does nothing, so a restart neither loses nor
-repeats an update. Batch ``-1`` is the starting model.
+repeats an update. Batch ``-1`` is the starting model. Parts of the model that
+a batch has replaced are removed after its commit, as far as this process wrote
+them, so read :func:`latest_model` while no batch is running.
 """
 
 from __future__ import annotations
@@ -30,9 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wordcast.operators import learn, predict
 from wordcast.operators.audit import distinct_inputs
 from wordcast.sources.models import read_snapshot, save_model
-from wordcast.storage import fresh_path, materialize
+from wordcast.storage import fresh_path, helper_tables, materialize, remove_own
 from wordcast.streaming import learned
 from wordcast.streaming.commits import committed_batches
+from wordcast.streaming.in_turn import learn_in_turn
 from wordcast.streaming.predict import PREDICTION_COLUMNS, read_typed_stream
 
 INITIAL_BATCH = -1
@@ -88,11 +92,14 @@ def start_stream_learn(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    in_turn: bool = False,
 ) -> StreamingQuery:
     """Start learning from the typed-input stream in ``source``.
 
     ``model`` is the starting model; it is written as batch -1 the first
-    time only, so a restart continues from the last committed batch.
+    time only, so a restart continues from the last committed batch. With
+    ``in_turn`` the model learns from each input before it answers the next
+    one, in order of arrival; files must then arrive in that order too.
     """
     spark = model.sparkSession
     if not committed_batches(spark, state_dir, str(INITIAL_BATCH)):
@@ -103,11 +110,19 @@ def start_stream_learn(
         if committed_batches(session, state_dir, str(batch_id)):
             return
         state = _state_before(session, state_dir, before=batch_id)
-        new = learned.unanswered(distinct_inputs(batch).select("input_id", "text"), state, batch_id)
-        judged = learned.judge(predict.normalize_inputs(new), state)
-        predictions = f"{state_dir}/predictions/batch={batch_id}/{uuid.uuid4().hex}"
-        judged.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(predictions)
-        _commit(session, state_dir, batch_id, learned.learn_from(judged, state, state_dir, batch_id), predictions)
+        with helper_tables(session):
+            inputs = distinct_inputs(batch).select("input_id", "text", "received_at")
+            new = predict.normalize_inputs(learned.unanswered(inputs, state, batch_id))
+            if in_turn:
+                judged, raised = learn_in_turn(new, state)
+                after = learned.store(raised, judged, state, state_dir, batch_id)
+            else:
+                judged = learned.judge(new, state)
+                after = learned.learn_from(judged, state, state_dir, batch_id)
+            predictions = f"{state_dir}/predictions/batch={batch_id}/{uuid.uuid4().hex}"
+            judged.select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(predictions)
+        _commit(session, state_dir, batch_id, after, predictions)
+        remove_own(session, {state.base, state.changes, state.answered} - {after.base, after.changes, after.answered})
 
     events = read_typed_stream(spark, source, max_files_per_trigger)
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)

@@ -14,7 +14,6 @@ over time the merges cost a constant factor of what is learned.
 
 from __future__ import annotations
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from wordcast.operators import learn, predict
 from wordcast.operators.matching import best_per_key, match_keys
 from wordcast.operators.model import annotate, with_proportions
-from wordcast.storage import materialize
+from wordcast.storage import materialize, new_folder
 
 # Buckets of the stored tables.
 BUCKETS = 32
@@ -74,7 +73,7 @@ def _merged(*parts: DataFrame) -> DataFrame:
 
 def write_base(counts: DataFrame, folder: str) -> tuple[str, int]:
     """Store ``ngram, frequency`` rows and their continuation index in a new folder: (path, rows)."""
-    path = f"{folder}/bases/{uuid.uuid4().hex}"
+    path = new_folder(f"{folder}/bases")
     spark = counts.sparkSession
     _write_buckets(counts.select("ngram", "frequency"), "ngram", f"{path}/rows")
     stored = spark.read.schema(ROWS).parquet(f"{path}/rows").drop("bucket")
@@ -87,7 +86,7 @@ def start_state(model: DataFrame, folder: str) -> State:
     """Store a starting model below ``folder``; nothing is learned or answered yet."""
     spark = model.sparkSession
     base, rows = write_base(model, folder)
-    changes, answered = (f"{folder}/{kind}/{uuid.uuid4().hex}" for kind in ("changes", "answered"))
+    changes, answered = (new_folder(f"{folder}/{kind}") for kind in ("changes", "answered"))
     spark.createDataFrame([], ROWS).write.parquet(changes)
     _write_buckets(spark.createDataFrame([], ANSWERED), "input_id", answered)
     return State(base, changes, answered, rows, predict.model_max_order(model))
@@ -111,8 +110,8 @@ def unanswered(inputs: DataFrame, state: State, batch_id: int) -> DataFrame:
     return inputs.join(answered.where(F.col("batch_id") < batch_id).select("input_id").distinct(), "input_id", "left_anti")
 
 
-def judge(normalized: DataFrame, state: State) -> DataFrame:
-    """Back-off predictions of normalized inputs by the model as it stands, written to the shared folder."""
+def matching_index(normalized: DataFrame, state: State) -> DataFrame:
+    """Best continuations of all phrases that normalized inputs end with, written to the shared folder."""
     spark = normalized.sparkSession
     phrases = normalized.select("key", "words", "is_empty").distinct().withColumn("input_id", F.lit(0))
     keys = materialize(
@@ -121,34 +120,55 @@ def judge(normalized: DataFrame, state: State) -> DataFrame:
     )
     base = _read_buckets(spark, f"{state.base}/index", INDEX, keys)
     changed = match_keys(annotate(spark.read.parquet(state.changes))).select(*INDEX_COLUMNS)
-    index = best_per_key(base.unionByName(changed).join(keys, "match_key", "left_semi"))
-    return materialize(predict.predict_normalized(normalized, index, state.max_order - 1), "learn-judged")
+    return materialize(best_per_key(base.unionByName(changed).join(keys, "match_key", "left_semi")), "learn-index")
 
 
-def learn_from(judged: DataFrame, state: State, folder: str, batch_id: int) -> State:
-    """Learn from judged inputs and note them as answered; returns the new state.
+def judge(normalized: DataFrame, state: State, index: DataFrame | None = None) -> DataFrame:
+    """Back-off predictions of normalized inputs by the model as it stands, written to the shared folder.
 
-    Nothing that ``state`` names is changed, apart from ids added under ``batch_id``.
+    ``index`` is their :func:`matching_index`, built here if absent.
     """
-    spark = judged.sparkSession
-    changes = spark.read.parquet(state.changes)
+    index = index if index is not None else matching_index(normalized, state)
+    return materialize(predict.predict_normalized(normalized, index, state.max_order - 1), "learn-judged")
+
+
+def frequencies(ngrams: DataFrame, state: State) -> DataFrame:
+    """Present ``ngram, frequency`` rows of the model, at least those that ``ngrams`` (one column) names."""
+    spark = ngrams.sparkSession
+    return _merged(_read_buckets(spark, f"{state.base}/rows", ROWS, ngrams), spark.read.parquet(state.changes))
+
+
+def learn_from(judged: DataFrame, state: State, folder: str, batch_id: int) -> State:
+    """Learn from inputs judged by one model and note them as answered; returns the new state."""
     texts = judged.select(F.col("text").alias("ngram")).unionByName(learn.learn_unknown(judged).select("ngram"))
-    known = _merged(_read_buckets(spark, f"{state.base}/rows", ROWS, texts), changes)
-    deltas = learn.batch_deltas(annotate(known), judged)
-    learned = deltas.join(known, "ngram", "left").select(
+    known = frequencies(texts, state)
+    return store(raised(known, learn.batch_deltas(annotate(known), judged)), judged, state, folder, batch_id)
+
+
+def raised(known: DataFrame, deltas: DataFrame) -> DataFrame:
+    """New frequencies of the n-grams in ``deltas``: ``ngram, frequency, n``."""
+    return deltas.join(known, "ngram", "left").select(
         "ngram", (F.coalesce("frequency", F.lit(0)) + F.col("delta")).alias("frequency"), "n"
     )
+
+
+def store(learned: DataFrame, answered: DataFrame, state: State, folder: str, batch_id: int) -> State:
+    """Add new frequencies to the model and note inputs as answered; returns the new state.
+
+    Nothing that ``state`` names is changed, apart from ids added under ``batch_id``.
+    """
+    spark = learned.sparkSession
     learned = materialize(learned, "learned")
-    path = f"{folder}/changes/{uuid.uuid4().hex}"
-    _merged(changes, learned).write.parquet(path)
+    path = new_folder(f"{folder}/changes")
+    _merged(spark.read.parquet(state.changes), learned).write.parquet(path)
     now = state._replace(changes=path, max_order=max(state.max_order, learned.agg(F.max("n")).first()[0] or 0))
-    ids = judged.select("input_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    ids = answered.select("input_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
     if spark.read.parquet(path).count() <= MERGE_SHARE * state.base_rows:
         _write_buckets(ids, "input_id", state.answered, "append")
         return now
     base, rows = write_base(read_model(spark, now), folder)
-    empty, answered = (f"{folder}/{kind}/{uuid.uuid4().hex}" for kind in ("changes", "answered"))
+    empty, answered_ids = (new_folder(f"{folder}/{kind}") for kind in ("changes", "answered"))
     spark.createDataFrame([], ROWS).write.parquet(empty)
     before = spark.read.schema(ANSWERED).parquet(state.answered).drop("bucket").where(F.col("batch_id") < batch_id)
-    _write_buckets(before.unionByName(ids), "input_id", answered)
-    return State(base, empty, answered, rows, now.max_order)
+    _write_buckets(before.unionByName(ids), "input_id", answered_ids)
+    return State(base, empty, answered_ids, rows, now.max_order)
