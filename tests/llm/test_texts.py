@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -17,7 +18,8 @@ from wordcast.llm.personal_data import find_personal_data, redact_personal_data
 from wordcast.llm.pieces import PieceEncoder, decode_pieces, default_model_path, encode_pieces, load_pieces
 from wordcast.llm.quality import keep_good_text, score_quality
 from wordcast.llm.templates import Const, Emit, TemplateError, compile_template, fold, parse
-from wordcast.llm.toxicity import build_index, score_toxicity, text_terms
+from wordcast.llm import toxicity
+from wordcast.llm.toxicity import build_index, fit_curve, nearest_examples, score_toxicity, text_terms
 from wordcast.llm.words import text_chunks
 
 
@@ -231,10 +233,46 @@ def test_toxicity_compares_all_terms(spark, documents):
     examples = {i: vector(texts[i]) for i in index.ids.tolist()}
     for i, text in ((1000, texts[1] + " rareslur"), (1001, texts[2] + " unseen"), (3, texts[3])):
         own = vector(text)
-        cosines = sorted((sum(weight * other.get(word, 0) for word, weight in own.items()) for other in examples.values()), reverse=True)
+        cosines = sorted((sum(weight * other.get(word, 0) for word, weight in own.items()) for j, other in examples.items() if j != i), reverse=True)
         assert [e.similarity for e in found[i].evidence] == pytest.approx(cosines[:15])
 
 
+def test_blocks_are_skipped_without_losing_neighbours(spark, documents, monkeypatch):
+    pick = random.Random(9)
+    topics = [[f"t{chr(97 + topic)}{chr(97 + pick.randrange(26))}" for _ in range(15)] for topic in range(20)]
+    texts = [" ".join(pick.choices(topics[i % 20], k=20)) for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(1500)], "doc_id long, toxic int")
+    index = build_index(documents(list(enumerate(texts))), labels)
+    held = text_terms(next(text_chunks(pa.array(texts[:80]))))
+    looked_up = []
+
+    class Blocks(np.ndarray):
+        def __getitem__(self, key):
+            if isinstance(key, (int, np.integer)):
+                looked_up.append(key)
+            return np.asarray(super().__getitem__(key))
+
+    weights = index.weights
+    monkeypatch.setitem(index.__dict__, "weights", weights._replace(blocks=weights.blocks.view(Blocks)))
+    found = []
+    for row in range(80):  # one text at a time, so that every block looked up counts
+        own = held.rows == row
+        found += nearest_examples(index, toxicity.Terms(held.rows[own] * 0, held.hashes[own], held.counts[own]), np.array([row]))
+    assert 0 < len(looked_up) < 0.3 * 80 * len(weights.blocks)
+    monkeypatch.setattr(toxicity, "PROMISING", len(weights.blocks))  # no bound, so all blocks are looked up
+    for (places, cosines), (all_places, all_cosines) in zip(found, nearest_examples(index, held, np.arange(80)), strict=True):
+        assert places.tolist() == all_places.tolist()
+        assert cosines == pytest.approx(all_cosines)
+
+
+def test_votes_become_probabilities():
+    pick = np.random.default_rng(3)
+    votes = pick.uniform(0.01, 0.99, 4000)
+    curve = fit_curve(votes, (pick.random(4000) < votes**2 / (votes**2 + (1 - votes) ** 2)).astype(int))
+    assert curve.slope == pytest.approx(2, abs=0.2) and curve.shift == pytest.approx(0, abs=0.2)
+    assert fit_curve(votes[:0], votes[:0]) == (1, 0)
+
+
 def test_classifiers_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for score in (score_quality, score_toxicity):

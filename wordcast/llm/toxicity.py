@@ -4,8 +4,14 @@ Each document is compared with all labelled examples by exact cosine of TF-IDF
 vectors over all terms. Terms weigh the more, the more surely they belong to
 toxic text, but none weighs nothing, so rare slurs of small languages count as
 far as the examples support them and harmless text finds harmless examples.
-Postings of an inverted index add up the rarer terms; the few most common ones
-are kept as full rows, which is cheaper than long postings.
+An inverted index holds the weights. Examples with the same strongest term stand
+side by side in it, and the long postings of common terms carry the largest
+weight of each block of examples. The short postings of rarer terms are added up
+first; common terms are then looked up only in blocks whose maxima could still
+lift an example among the nearest.
+
+The nearest examples vote, and a logistic curve fitted on labelled examples, each
+judged by the others alone, turns the votes into a probability.
 """
 
 from __future__ import annotations
@@ -30,7 +36,11 @@ NEIGHBOURS = 15
 NEUTRAL_WEIGHT = 0.02
 #: Evidence (log likelihood ratio) at which a term has half of the full weight.
 HALF_EVIDENCE = 8.0
-#: Terms in more than this share of the examples are kept as full rows, the most common ones first.
+#: Examples of a block, and how many of the most promising blocks set the least similarity to beat.
+BLOCK, PROMISING = 16, 16
+#: Labelled examples, drawn by hash, that the curve from votes to probability is fitted on.
+CALIBRATED = 4000
+#: Terms in more than this share of the examples have block maxima, the most common ones first.
 COMMON_SHARE, MOST_COMMON = 0.01, 1024
 #: Documents compared at a time.
 GROUP = 64
@@ -53,7 +63,8 @@ class Weights(NamedTuple):
 
     postings: np.ndarray
     common: np.ndarray  # row of each common term, -1 for others
-    rows: np.ndarray  # common terms x examples
+    blocks: np.ndarray  # blocks x common terms x examples of a block
+    maxima: np.ndarray  # common terms x blocks
 
 
 @dataclass
@@ -80,11 +91,12 @@ class ExampleIndex:
         places = np.sort(places[lengths[places] > COMMON_SHARE * len(self.ids)])
         common = np.full(len(self.terms), -1)
         common[places] = np.arange(len(places))
-        rows = np.zeros((len(places), len(self.ids)))
+        rows = np.zeros((len(places), -(-len(self.ids) // BLOCK) * BLOCK))
         for row, place in zip(rows, places.tolist()):
             own = slice(self.bounds[place], self.bounds[place + 1])
             row[self.owners[own]] = postings[own]
-        return Weights(postings, common, rows)
+        blocks = rows.reshape(len(places), rows.shape[1] // BLOCK, BLOCK)
+        return Weights(postings, common, blocks.transpose(1, 0, 2).copy(), blocks.max(axis=2))
 
 
 def text_terms(texts: Texts) -> Terms:
@@ -119,17 +131,42 @@ def index_examples(ids: np.ndarray, labels: np.ndarray, held: Terms) -> ExampleI
     found = np.bincount(places, minlength=len(terms))
     toxic = np.bincount(places[labels[held.rows] > 0], minlength=len(terms))
     toxic_size = int(labels.sum())
+    scale = term_scale(found, toxic, size, toxic_size)
+    strongest = np.full(size, -1)
+    rising = np.argsort((1 + np.log(held.counts)) * scale[places], kind="stable")
+    strongest[held.rows[rising]] = places[rising]  # the last one written is the largest
+    order = np.argsort(strongest, kind="stable")
+    ids, labels, rank = ids[order], labels[order], np.argsort(order)
     order = np.argsort(places, kind="stable")
     return ExampleIndex(
-        terms, term_scale(found, toxic, size, toxic_size), float(term_scale(np.zeros(1), np.zeros(1), size, toxic_size)[0]),
-        np.concatenate([[0], np.cumsum(found)]), held.rows[order].astype(np.min_scalar_type(size)),
+        terms, scale, float(term_scale(np.zeros(1), np.zeros(1), size, toxic_size)[0]),
+        np.concatenate([[0], np.cumsum(found)]), rank[held.rows[order]].astype(np.min_scalar_type(size)),
         held.counts[order].astype(np.min_scalar_type(held.counts.max(initial=0))),
         ids, labels, float((toxic_size + 0.5) / (size + 1)),
     )
 
 
-def cosines(index: ExampleIndex, held: Terms, size: int) -> Iterator[np.ndarray]:
-    """Cosine of each of ``size`` texts with every example."""
+def _rare_sums(index: ExampleIndex, at: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Add up the postings of some terms by example."""
+    starts = index.bounds[at]
+    lengths = index.bounds[at + 1] - starts
+    total = np.cumsum(lengths)
+    if not len(total) or not total[-1]:
+        return np.zeros(size)
+    posting = np.arange(total[-1]) + np.repeat(starts - total + lengths, lengths)
+    parts = index.weights.postings[posting] * np.repeat(weights, lengths)
+    return np.bincount(index.owners[posting], parts, minlength=size)
+
+
+def nearest_examples(index: ExampleIndex, held: Terms, own_ids: np.ndarray, count: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and cosines of the examples nearest to each text, the nearest first; ties go to the smaller id.
+
+    ``own_ids`` holds the id of each text (-1 for none); an example is never its own neighbour.
+    """
+    size = len(own_ids)
+    if not len(index.ids):
+        yield from [(np.zeros(0, np.int64), np.zeros(0))] * size
+        return
     place = np.minimum(np.searchsorted(index.terms, held.hashes), max(len(index.terms) - 1, 0))
     known = index.terms[place] == held.hashes if len(index.terms) else np.zeros(len(place), bool)
     weights = np.full(len(place), index.new_scale)
@@ -137,33 +174,40 @@ def cosines(index: ExampleIndex, held: Terms, size: int) -> Iterator[np.ndarray]
     weights *= 1 + np.log(held.counts)
     norms = np.sqrt(np.bincount(held.rows, weights**2, minlength=size))
     rows, place, weights = held.rows[known], place[known], (weights / norms[held.rows])[known]
-    postings, common, common_rows = index.weights
+    _, common, blocks, maxima = index.weights
+    ids = np.full(maxima.shape[1] * BLOCK, -1)
+    ids[: len(index.ids)] = index.ids
     row_of = common[place]
     ends = np.searchsorted(rows, np.arange(size + 1))
     for first in range(0, size, GROUP):
         last = min(first + GROUP, size)
         own = slice(ends[first], ends[last])
         full = np.flatnonzero(row_of[own] >= 0) + ends[first]
-        vectors = np.zeros((last - first, len(common_rows)))
+        vectors = np.zeros((last - first, len(maxima)))
         vectors[rows[full] - first, row_of[full]] = weights[full]
-        for row, result in enumerate(vectors @ common_rows, first):
+        # Exact sums over rarer terms; common ones are added below, where they can matter.
+        sums = np.empty((last - first, len(ids)))
+        for row in range(first, last):
             rare = np.flatnonzero(row_of[ends[row] : ends[row + 1]] < 0) + ends[row]
-            at = place[rare]
-            starts = index.bounds[at]
-            lengths = index.bounds[at + 1] - starts
-            total = np.cumsum(lengths)
-            if len(total) and total[-1]:
-                posting = np.arange(total[-1]) + np.repeat(starts - total + lengths, lengths)
-                parts = postings[posting] * np.repeat(weights[rare], lengths)
-                result += np.bincount(index.owners[posting], parts, minlength=len(result))
-            yield result
-
-
-def nearest(similarity: np.ndarray, count: int = NEIGHBOURS) -> np.ndarray:
-    """Places of the largest positive values, the largest first; ties go to the smaller place."""
-    least = np.partition(similarity, -count)[-count] - 1e-12 if len(similarity) > count else 0.0
-    found = np.flatnonzero(similarity >= max(least, 1e-12))
-    return found[np.lexsort((found, -similarity[found].round(12)))][:count]
+            sums[row - first] = _rare_sums(index, place[rare], weights[rare], len(ids))
+        sums[ids == own_ids[first:last, None]] = -np.inf
+        sums = sums.reshape(last - first, -1, BLOCK)
+        bounds = sums.max(axis=2) + vectors @ maxima
+        least = np.full(last - first, 1e-12)
+        if len(blocks) > PROMISING:
+            for row, promising in enumerate(np.argpartition(bounds, -PROMISING, axis=1)[:, -PROMISING:]):
+                terms = np.flatnonzero(vectors[row])
+                exact = sums[row, promising] + vectors[row, terms] @ blocks[promising[:, None], terms]
+                least[row] = max(np.partition(exact, -count, axis=None)[-count] - 1e-9, 1e-12)
+        wanted = bounds >= least[:, None]
+        sums[~wanted] = -np.inf
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            texts = np.flatnonzero(wanted[:, block])
+            sums[texts, block] += vectors[texts] @ blocks[block]
+        for similarity, enough in zip(sums.reshape(last - first, -1), least):
+            near = np.flatnonzero(similarity >= enough)
+            best = near[np.lexsort((ids[near], -similarity[near].round(12)))][:count]
+            yield best, similarity[best]
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,11 +225,15 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def build_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = MOST_EXAMPLES) -> ExampleIndex:
-    """Index of at most ``most`` labelled examples (see ``training_labels``); all else follows from them."""
+def _examples(docs: DataFrame, labels: DataFrame, label_col: str, most: int) -> DataFrame:
+    """Texts of at most ``most`` labelled ids (see ``training_labels``): ``doc_id, label, text``."""
     chosen = F.broadcast(training_labels(labels, label_col, most))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
-    found = examples.mapInArrow(_example_terms, "doc_id long, label int, terms array<long>, counts array<int>").toArrow()
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
+
+
+def build_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = MOST_EXAMPLES) -> ExampleIndex:
+    """Index of at most ``most`` labelled examples; all else follows from them."""
+    found = _examples(docs, labels, label_col, most).mapInArrow(_example_terms, "doc_id long, label int, terms array<long>, counts array<int>").toArrow()
     found = found.combine_chunks().sort_by("doc_id")
     sizes = pc.list_value_length(found["terms"]).to_numpy().astype(np.int64)
     held = Terms(
@@ -195,26 +243,47 @@ def build_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", mo
     return index_examples(found["doc_id"].to_numpy(), found["label"].to_numpy().astype(np.int64), held)
 
 
-def _score(index: Broadcast):
+class Curve(NamedTuple):
+    """Probability of a label from votes: a logistic curve over their log odds."""
+
+    slope: float = 1.0
+    shift: float = 0.0
+
+    def __call__(self, votes: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.slope * np.log(votes / (1 - votes)) + self.shift)))
+
+
+def fit_curve(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> Curve:
+    """Most likely curve for these votes and 0/1 labels, held near the plain votes where they say little."""
+    odds = np.column_stack([np.log(votes / (1 - votes)), np.ones(len(votes))])
+    plain = np.array(Curve())
+    now = plain
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-odds @ now))
+        slope = odds.T @ (chance - labels) + (now - plain)
+        bend = (odds * (chance * (1 - chance))[:, None]).T @ odds + np.eye(2)
+        now = now - np.clip(np.linalg.solve(bend, slope), -1, 1)
+    return Curve(max(float(now[0]), 0.1), float(now[1]))
+
+
+def _score(index: Broadcast, curve: Curve):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
         for batch in batches:
             for texts in text_chunks(pc.utf8_lower(pc.fill_null(batch.column(1), ""))):
                 size = len(texts.offsets) - 1
-                scores, evidence = np.zeros(size), []
-                for row, similarity in enumerate(cosines(known, text_terms(texts), size)):
-                    found = nearest(similarity)
-                    votes, toxic = similarity[found] ** 2, known.labels[found]
-                    scores[row] = (votes @ toxic + PRIOR_VOTES * known.prior) / (votes.sum() + PRIOR_VOTES)
+                ids = batch.column(0).slice(texts.first, size)
+                shares, evidence = np.zeros(size), []
+                found = nearest_examples(known, text_terms(texts), pc.fill_null(ids, -1).to_numpy())
+                for row, (places, similarity) in enumerate(found):
+                    votes, toxic = similarity**2, known.labels[places]
+                    shares[row] = (votes @ toxic + PRIOR_VOTES * known.prior) / (votes.sum() + PRIOR_VOTES)
                     evidence.append([
                         {"doc_id": a, "similarity": b, "label": c}
-                        for a, b, c in zip(known.ids[found].tolist(), similarity[found].tolist(), toxic.tolist())
+                        for a, b, c in zip(known.ids[places].tolist(), similarity.tolist(), toxic.tolist())
                     ])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, size), pa.array(scores), pa.array(evidence, kind)],
-                    ["doc_id", "score", "evidence"],
-                )
+                yield pa.RecordBatch.from_arrays([ids, pa.array(curve(shares)), pa.array(evidence, kind)], ["doc_id", "score", "evidence"])
 
     return score
 
@@ -223,12 +292,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic")
     """Score every document by the labels of its nearest examples.
 
     ``docs`` has ``doc_id, text``; ``labels`` has ``doc_id`` and a 0/1 column.
-    Returns ``doc_id, score, evidence`` for each row: the higher the score,
-    the likelier the label is 1, and ``evidence`` lists the examples that
-    voted. A text that shares no word with any example, an empty or null one
-    included, gets the share of toxic examples. Other columns are ignored.
+    Returns ``doc_id, score, evidence`` for each row: the score estimates how
+    likely the label is 1, and ``evidence`` lists the examples that voted, never
+    the document itself. A text that shares no word with any example, an empty
+    or null one included, is scored by the share of toxic examples alone. Other
+    columns are ignored.
     """
     bound_text_batches(docs.sparkSession)
-    index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, label_col))
+    known = build_index(docs, labels, label_col)
+    index = docs.sparkSession.sparkContext.broadcast(known)
+    judged = _examples(docs, labels, label_col, CALIBRATED).select("doc_id", "text")
+    votes = judged.mapInArrow(_score(index, Curve()), SCORED).select("doc_id", "score").toArrow()
+    order = np.argsort(known.ids)
+    places = order[np.searchsorted(known.ids, votes["doc_id"].to_numpy(), sorter=order)] if len(votes) else order[:0]
+    curve = fit_curve(votes["score"].to_numpy(), known.labels[places])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_score(index), SCORED)
+    return rows.mapInArrow(_score(index, curve), SCORED)
