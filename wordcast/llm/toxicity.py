@@ -44,6 +44,8 @@ CALIBRATED = 4000
 COMMON_SHARE, MOST_COMMON = 0.01, 1024
 #: Documents compared at a time.
 GROUP = 64
+#: Texts multiplied with a block at a time; numpy spreads larger products over threads, which only wait for each other.
+TOGETHER = 15
 #: The share of toxic examples counts as so many votes besides the neighbours'.
 PRIOR_VOTES = 0.5
 
@@ -192,7 +194,10 @@ def nearest_examples(index: ExampleIndex, held: Terms, own_ids: np.ndarray, coun
             sums[row - first] = _rare_sums(index, place[rare], weights[rare], len(ids))
         sums[ids == own_ids[first:last, None]] = -np.inf
         sums = sums.reshape(last - first, -1, BLOCK)
-        bounds = sums.max(axis=2) + vectors @ maxima
+        bounds = sums.max(axis=2)
+        for vector, bound in zip(vectors, bounds):
+            terms = np.flatnonzero(vector)
+            bound += np.einsum("t,tb->b", vector[terms], maxima[terms])
         least = np.full(last - first, 1e-12)
         if len(blocks) > PROMISING:
             for row, promising in enumerate(np.argpartition(bounds, -PROMISING, axis=1)[:, -PROMISING:]):
@@ -202,8 +207,10 @@ def nearest_examples(index: ExampleIndex, held: Terms, own_ids: np.ndarray, coun
         wanted = bounds >= least[:, None]
         sums[~wanted] = -np.inf
         for block in np.flatnonzero(wanted.any(axis=0)):
-            texts = np.flatnonzero(wanted[:, block])
-            sums[texts, block] += vectors[texts] @ blocks[block]
+            wanting = np.flatnonzero(wanted[:, block])
+            for start in range(0, len(wanting), TOGETHER):
+                texts = wanting[start : start + TOGETHER]
+                sums[texts, block] += vectors[texts] @ blocks[block]
         for similarity, enough in zip(sums.reshape(last - first, -1), least):
             near = np.flatnonzero(similarity >= enough)
             best = near[np.lexsort((ids[near], -similarity[near].round(12)))][:count]
