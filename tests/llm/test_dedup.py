@@ -13,6 +13,7 @@ from wordcast.llm.links import components
 from wordcast.llm.minhash_dedup import near_duplicate_groups
 from wordcast.llm.substring_dedup import remove_repeated_passages
 from wordcast.llm.vector_dedup import near_duplicate_vectors
+from wordcast.storage import materialize
 
 BLANK = re.compile(r"[^ \t-\r]+")
 
@@ -114,6 +115,23 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert found == {i: (count[i], expected[i]) for i in expected}
 
 
+def test_vectors_are_stored_once_for_all_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PER_PIVOT", 100)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 10)
+    written = {}
+
+    def keep(table, kind):
+        written[kind] = materialize(table, kind)
+        return written[kind]
+
+    monkeypatch.setattr(vector_dedup, "materialize", keep)
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=16).tolist(), 1) for i in range(300)]
+    near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    # Eight bytes for each id, and four for each part of a vector.
+    assert written["vector-blocks"].selectExpr("sum(length(ids))", "sum(length(vectors))").first() == (300 * 8, 300 * 16 * 4)
+
+
 def test_empty_tables_and_missing_ids(spark, documents):
     assert near_duplicate_groups(documents([])).count() == 0
     assert remove_repeated_passages(documents([])).count() == 0
