@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from wordcast.operators import model as models
@@ -49,6 +51,25 @@ def test_ngram_run_count_law(spark):
     assert counts == {(1, 1): 3, (1, 2): 2, (1, 3): 1, (3, 1): 1}
 
 
+def test_counting_shuffles_one_run_for_each_word(spark):
+    # Made-up lines with repeats, blanks, a missing language and words of spaces only.
+    rows = [("en", "a b c d e"), ("en", "a b c d a b"), ("de", " a  b "), (None, "a b"), ("en", ""), ("en", " ")] * 3
+    lines = spark.createDataFrame(rows, "lang string, text string")
+    expected = Counter()
+    for lang, text in rows:
+        words = text.split()
+        expected.update((lang, " ".join(words[i : i + n]), n) for n in range(1, 5) for i in range(len(words) - n + 1))
+    counts = ngrams.count_line_ngrams(lines, F.col("text"), ("lang",), min_chars=1)
+    assert {(r.lang, r.ngram, r.n): r.frequency for r in counts.collect()} == expected
+    for longest in (1, 2, 3):
+        some = ngrams.count_line_ngrams(lines, F.col("text"), ("lang",), 1, longest, 1)
+        assert {(r.lang, r.ngram, r.n): r.frequency for r in some.collect()} == {k: v for k, v in expected.items() if k[2] <= longest}
+    # Each task sends one run for each distinct start, and each distinct word, not every shorter run as well.
+    runs = lines.coalesce(1).selectExpr("lang", "text as words").where("lang = 'en'")
+    sent = runs.mapInArrow(ngrams._runs_of_batches(["lang"], 4), "lang string, n int, head string, w2 string, w3 string, frequency long")
+    assert sent.groupBy("n").count().orderBy("n").collect() == [(1, 5), (2, 8)]
+
+
 def test_top_by_order_keeps_ties(tiny_model):
     top = top_ngrams_by_order(tiny_model, k=2).where("n = 1").collect()
     assert sorted(r["ngram"] for r in top) == ["sad", "she", "was"]

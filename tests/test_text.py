@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from wordcast.functions.text import english_tokens, multilingual_tokens, squish
+from wordcast.functions.text import english_tokens, english_words, multilingual_tokens, multilingual_words, squish
 from wordcast.operators.matching import with_context
 from wordcast.sources.models import load_model
 
@@ -73,3 +73,12 @@ def test_only_decimal_digits_are_word_characters(spark):
 def test_a_leading_space_is_no_context(spark):
     model = spark.createDataFrame([(" was", 3), ("she was", 1)], "word string, frequency bigint")
     assert [r.context for r in with_context(load_model(model)).collect()] == ["she"]
+
+
+def test_words_in_one_string_equal_the_tokens(spark):
+    # Made-up texts of marks, digits, odd spaces and letters that the rules treat differently.
+    texts = ["x http http://a'b'c'd a-b-c-d--e a'-b _a'b_", "é1a٣b\u00a0c½ İΣ 'n' -a- ,b.c", "a\x1cb\x0bc\td", " ", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for tokens, words in ((english_tokens, english_words), (multilingual_tokens, multilingual_words)):
+        for row in df.select(tokens("text").alias("tokens"), words("text").alias("words")).collect():
+            assert [w for w in row.words.split(" ") if w] == row.tokens
