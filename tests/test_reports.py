@@ -110,3 +110,13 @@ def test_scoring_while_learning(spark, tiny_model):
     learned = {r.ngram: r.frequency for r in model.where("ngram in ('she', 'was', 'zebra')").collect()}
     before = {r.ngram: r.frequency for r in tiny_model.where("ngram in ('she', 'was')").collect()}
     assert learned == {"she": before["she"] + 1, "was": before["was"] + 1, "zebra": 1}
+
+
+def test_simple_prediction_does_not_broadcast_the_model(spark, capsys):
+    rows = [("en", "he was", 2, 3, "was"), ("en", "he is", 2, 1, "is"), ("de", "he ho", 2, 9, "ho")]
+    model = spark.createDataFrame(rows, "lang string, ngram string, n int, frequency long, next_word string")
+    texts = spark.createDataFrame([(1, "en", "h"), (2, None, "he"), (3, "fr", "he")], "input_id long, lang string, text string")
+    found = predict.predict_simple(model, predict.normalize_inputs(texts))
+    assert _rows(found) == [(1, "en", "direct", "was"), (2, None, "direct", "ho"), (3, "fr", "unknown", None)]
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
