@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wordcast.operators import model as models
@@ -121,3 +122,16 @@ def test_document_ngrams_cross_lines_like_a_joined_document(spark):
     for d, ln, toks in lines:
         docs.setdefault(d, []).append((ln, toks))
     assert got == _brute_force_document_counts(docs)
+
+
+def test_runs_travel_packed_and_are_counted_in_parts(spark, monkeypatch):
+    # Made-up lines. With no room for more than one bucket at a time, all parts together still give every n-gram once.
+    monkeypatch.setattr(ngrams, "RUN_BYTES", 0)
+    lines = [f"w{i % 7} w{i % 5} w{i % 3} x" for i in range(200)]
+    expected = Counter(" ".join(w[i : i + n]) for w in map(str.split, lines) for n in range(1, 5) for i in range(5 - n))
+    words = spark.createDataFrame([(t,) for t in lines], "words string").coalesce(1)
+    packed = words.mapInArrow(ngrams._runs_of_batches([], 4, 2), "n int, bucket int, words string, counts binary")
+    assert packed.count() <= 4
+    rows = [pa.RecordBatch.from_pylist([r.asDict()], schema=pa.schema([("n", pa.int32()), ("bucket", pa.int32()), ("words", pa.string()), ("counts", pa.binary())])) for r in packed.orderBy("n", "bucket").collect()]
+    found = [(r["ngram"], r["frequency"]) for batch in ngrams._ngrams_of_runs([], 4)(iter(rows)) for r in batch.to_pylist()]
+    assert len(found) == len(expected) and dict(found) == expected
