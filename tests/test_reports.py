@@ -52,6 +52,16 @@ def test_inputs_draw_on_their_own_language(spark):
     ]
 
 
+def test_language_index_holds_only_keys_that_inputs_look_up(spark):
+    rows = [("en", f"a{i} b", 2, 1, "b") for i in range(500)] + [("de", "x a7 c", 3, 2, "c"), ("de", "a7 a7 c", 3, 2, "c")]
+    model = spark.createDataFrame(rows, "lang string, ngram string, n int, frequency long, next_word string")
+    typed = [(1, "X a7", "de"), (2, "q a9", None), (3, "", "en")]
+    inputs = predict.normalize_inputs(spark.createDataFrame(typed, "input_id long, text string, lang string"))
+    index = predict.language_index(model, inputs)
+    assert _rows(index) == [("", "a7", "b"), ("", "a9", "b"), ("", "x a7", "c"), ("de", "x a7", "c"), ("en", "a7", "b"), ("en", "a9", "b")]
+    assert _rows(predict.predict_in_language(index, inputs, 3)) == _rows(predict.predict_in_language(predict.language_index(model), inputs, 3))
+
+
 def test_growing_training_sets_are_nested(spark):
     lines = spark.createDataFrame([("s", i, f"line {i}") for i in range(40)], "doc_id string, line_no long, text string")
     sets = sampling.growing_training_sets(lines, (10, 50, 100)).groupBy("split", "percent").count()
