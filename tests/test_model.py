@@ -135,3 +135,9 @@ def test_runs_travel_packed_and_are_counted_in_parts(spark, monkeypatch):
     rows = [pa.RecordBatch.from_pylist([r.asDict()], schema=pa.schema([("n", pa.int32()), ("bucket", pa.int32()), ("words", pa.string()), ("counts", pa.binary())])) for r in packed.orderBy("n", "bucket").collect()]
     found = [(r["ngram"], r["frequency"]) for batch in ngrams._ngrams_of_runs([], 4)(iter(rows)) for r in batch.to_pylist()]
     assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_extraction_cleans_each_line_once(spark, tiny_lines):
+    tokens = tiny_lines.select("doc_id", "line_no", models.english_tokens("text").alias("tokens"))
+    plan = ngrams.extract_ngrams(tokens)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
