@@ -137,6 +137,25 @@ def test_runs_travel_packed_and_are_counted_in_parts(spark, monkeypatch):
     assert len(found) == len(expected) and dict(found) == expected
 
 
+def test_dense_line_terms_are_counted_from_dense_words_and_pairs_only(spark, monkeypatch):
+    # Made-up lines: repeated terms in a line, blank and missing texts, a language with one line.
+    texts = ["a b c d", "a b c x a b c", "b c d a b", "", None, "q a b c d", "c b a", "a  b"]
+    lines = spark.createDataFrame([("en", t) for t in texts] + [("de", "a b")], "lang string, text string")
+    held, docs = Counter(), {"en": len(texts), "de": 1}
+    for lang, text in [("en", t) for t in texts] + [("de", "a b")]:
+        w = (text or "").split()
+        held.update({(lang, " ".join(w[i : i + n]), n) for n in range(1, 5) for i in range(len(w) - n + 1)})
+    expected = {k: v for k, v in held.items() if len(k[1]) >= 3 and v > docs[k[0]] * (1 - 0.75)}
+    # With few buckets most terms share one, which may only add work.
+    for buckets in (1 << 20, 2):
+        monkeypatch.setattr(models, "TERM_BUCKETS", buckets)
+        rows = models.prune_sparse_lines(lines, 0.75).collect()
+        assert {(r.lang, r.ngram, r.n): r.doc_freq for r in rows} == expected and len(rows) == len(expected)
+    # Terms outside the given buckets never leave a task.
+    words = lines.selectExpr("lang", "coalesce(text, '') AS words")
+    assert ngrams.lines_per_ngram(words, "lang", {}, 1 << 20).count() == 0
+
+
 def test_extraction_cleans_each_line_once(spark, tiny_lines):
     tokens = tiny_lines.select("doc_id", "line_no", models.english_tokens("text").alias("tokens"))
     plan = ngrams.extract_ngrams(tokens)._jdf.queryExecution().optimizedPlan().toString()
