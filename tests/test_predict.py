@@ -81,6 +81,15 @@ def test_boundary_keys_for_hyphen_and_apostrophe(spark):
     assert keys == ["don", "don'", "don't", "was", "was,", "was,x", "well", "well-", "well-known"]
 
 
+def test_keys_are_cut_by_compiled_steps(spark):
+    # Made-up n-grams: an ordinary one, one with inner marks, and one with an empty second word.
+    rows = spark.createDataFrame([("she was sad", 3, 1, "sad"), ("so x-1' it", 3, 1, "it"), ("a  b", 3, 1, "b")], "ngram string, n int, frequency long, next_word string")
+    keys = match_keys(rows)
+    assert sorted(r["match_key"] for r in keys.collect()) == ["she was", "so x", "so x-", "so x-1"]
+    assert sorted(r["match_key"] for r in match_keys(rows, PREFIX).collect()) == ["she w", "she wa", "she was", "so x", "so x-", "so x-1", "so x-1'"]
+    assert "lambda" not in keys._jdf.queryExecution().toString()
+
+
 def test_ties_go_to_smallest_ngram(spark):
     lines = spark.createDataFrame([(0, "go west"), (1, "go east")], "line_no bigint, text string")
     model = build_english_model(lines)
