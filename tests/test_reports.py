@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pyarrow as pa
+
 from wordcast.operators import audit, evaluate, matching, predict, reports, sampling
 
 
@@ -21,6 +23,14 @@ def test_ngram_coverage_fills_up_tied_frequencies(spark):
     ]
 
 
+def test_top_ngrams_sort_only_candidates():
+    # Made-up counts: two batches of one task, with ties at the second rank and a group without a language.
+    rows = [[("en", 5), ("en", 3), ("en", 1), (None, 1)], [("en", 3), ("en", 2), ("en", 9), ("en", 3), (None, 1)], [("en", 4), ("en", 5)]]
+    batches = [pa.RecordBatch.from_pylist([{"lang": a, "frequency": f} for a, f in batch]) for batch in rows]
+    kept = [[(r["lang"], r["frequency"]) for r in b.to_pylist()] for b in reports._candidates(2, ["lang"])(iter(batches))]
+    assert kept == [[("en", 5), ("en", 3), (None, 1)], [("en", 9), (None, 1)], [("en", 5)]]
+
+
 def test_accuracy_while_typing(spark, tiny_model):
     # Made-up text-box values. Only "she" (then "was" was typed), "she was" (then "glad") and "zz" (then "top") count.
     values = ["sh", "she", "she wa", "she was", "she was glad", "", "zz", "zz top", "he"]

@@ -2,25 +2,55 @@
 
 Top-k reports rank rows by frequency with ``rank`` semantics (1 + the
 number of rows with a strictly higher frequency), so ties at the cut keep
-every tied row. Spark applies the rank limit in every task before the
-shuffle, so only candidate rows travel even though a group (one order of
-one language) holds millions of n-grams.
+every tied row. Every task first leaves out the rows that enough of its
+earlier ones exceed, so only candidates are sorted and shuffled even though
+a group (one order of one language) holds millions of n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import ngram_last_word
 
 
+def _candidates(k: int, by: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drops each row that ``k`` rows seen so far exceed in ``frequency`` within its ``by`` group.
+
+    A task holds k frequencies for each group and sorts nothing.
+    """
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highest: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            frequency = batch.column("frequency").to_numpy(zero_copy_only=False)
+            group = np.zeros(len(frequency), np.int64)
+            for name in by:
+                coded = batch.column(name).dictionary_encode(null_encoding="encode")
+                group = group * len(coded.dictionary) + coded.indices.to_numpy()
+            keep = np.zeros(len(frequency), bool)
+            for code in np.flatnonzero(np.bincount(group)):
+                rows = np.flatnonzero(group == code)
+                key = tuple(batch.column(name)[int(rows[0])].as_py() for name in by)
+                seen = np.concatenate([highest.get(key, frequency[:0]), frequency[rows]])
+                highest[key] = np.partition(seen, -k)[-k:] if len(seen) > k else seen
+                keep[rows] = (len(seen) < k) | (frequency[rows] >= highest[key].min())
+            if keep.any():
+                yield batch.filter(pa.array(keep))
+
+    return kept
+
+
 def top_ngrams(counts: DataFrame, k: int = 10, by: Sequence[str] = ("n",)) -> DataFrame:
     """Rows with ``rank <= k`` by frequency within each ``by`` group, ties kept."""
     order = Window.partitionBy(*by).orderBy(F.desc("frequency"))
-    return counts.withColumn("rank", F.rank().over(order).cast("int")).where(F.col("rank") <= k)
+    candidates = counts.mapInArrow(_candidates(k, by), counts.schema)
+    return candidates.withColumn("rank", F.rank().over(order).cast("int")).where(F.col("rank") <= k)
 
 
 def top_ngrams_by_language(counts: DataFrame, k: int = 10) -> DataFrame:
