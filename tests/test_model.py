@@ -44,6 +44,14 @@ def test_tiny_model_props_and_context(tiny_model):
     assert all(abs(s - 1.0) < 1e-12 for s in sums.values())
 
 
+def test_contexts_need_no_regular_expression(tiny_lines):
+    model = models.build_english_model(tiny_lines)
+    assert {(r["ngram"], r["context"]) for r in model.where("ngram in ('she', 'she was', 'she was happy today')").collect()} == {
+        ("she", ""), ("she was", "she"), ("she was happy today", "she was happy")
+    }
+    assert "regexp_extract(" not in model._jdf.queryExecution().toString()
+
+
 def test_ngram_run_count_law(spark):
     # A line of t tokens gives max(t - n + 1, 0) runs of order n.
     df = spark.createDataFrame([(1, ["a", "b", "c"]), (2, []), (3, ["x"])], "line_no int, tokens array<string>")
